@@ -10,12 +10,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carecall.config import DEFAULT_CONFIG, OutreachConfig
+from carecall.config import DEFAULT_CONFIG, OutreachConfig, as_date
 from carecall.operators import callbacks as cb
-from carecall.operators import cohorts, dispatch, planning
+from carecall.operators import cohorts, dispatch, households, ledger, lookups, model, planning, refresh, reports, sessions
+from carecall.session import run_folder
 from carecall.sources import audio, receipts
 from carecall.sources.callbacks import callback_source as _callback_source
+from carecall.sources.sql import sql_source as _sql_source
 from carecall.sources.tables import TableStore
 
 
@@ -148,3 +151,139 @@ def outcome_mismatches(spark: SparkSession, tables: str) -> DataFrame:
     s = _store(spark, tables)
     calls = s.read("calls")
     return cb.outcome_mismatches(calls, cb.record_outcome(calls, s.read("callbacks")))
+
+
+# Keyed maintenance -----------------------------------------------------------
+
+def constraint_audit(spark: SparkSession, tables: str) -> DataFrame:
+    return ledger.constraint_audit(_store(spark, tables).read("calls"))
+
+
+def conform_to_dictionary(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return ledger.conform_to_dictionary(s.read("calls"), s.read("column_dictionary"))
+
+
+def drop_column(spark: SparkSession, tables: str, name: str = "note") -> DataFrame:
+    return ledger.drop_column(_store(spark, tables).read("calls"), name)
+
+
+def append_rows(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """The ledger with the morning plan appended by column name (what the morning run stores)."""
+    s = _store(spark, tables)
+    return ledger.append_rows(s.read("calls"), morning_plan(spark, tables, as_of))
+
+
+# Ledger folds ----------------------------------------------------------------
+
+def ledger_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return refresh.ledger_refresh(s.read("calls"), s.read("dial_receipts"), s.read("callbacks"), catalog_of(s))
+
+
+def replay_day(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """The final ledger rows of a day replayed from a fresh morning plan.
+
+    The plan is made against the ledger without that day's rows, as the
+    morning run saw it.
+    """
+    s = _store(spark, tables)
+    p, e, a = s.read("patients"), s.read("enrolments"), s.read("assignments")
+    before = s.read("calls").where(F.col("date") != F.lit(as_date(as_of)))
+    plan = planning.morning_plan(
+        cohorts.reminder_cohort(p, e, a, as_of), cohorts.absentee_cohort(p, e, a, as_of), before, as_of
+    )
+    return refresh.replay_day(plan, s.read("dial_receipts"), s.read("callbacks"), catalog_of(s), as_of)
+
+
+# Reports ---------------------------------------------------------------------
+
+def phone_collisions(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.phone_collisions(_store(spark, tables).read("calls"))
+
+
+def shared_phone_patients(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.shared_phone_patients(_store(spark, tables).read("patients"))
+
+
+def weekly_reach_report(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.weekly_reach_report(_store(spark, tables).read("calls"))
+
+
+def retry_effectiveness(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.retry_effectiveness(_store(spark, tables).read("calls"))
+
+
+def hot_callers_topk(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    return reports.hot_callers_topk(_store(spark, tables).read("callbacks"), k)
+
+
+def enrolment_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return reports.enrolment_anomalies(s.read("patients"), s.read("enrolments"))
+
+
+def assignment_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return reports.assignment_conflicts(s.read("patients"), s.read("assignments"))
+
+
+def consent_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return reports.consent_coverage(s.read("patients"), s.read("assignments"))
+
+
+def missed_call_streaks(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.missed_call_streaks(_store(spark, tables).read("calls"))
+
+
+def queue_status_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.queue_status_counts(_store(spark, tables).read("calls"))
+
+
+def duration_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.duration_quantiles(_store(spark, tables).read("calls"))
+
+
+def distinct_callers_approx(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.distinct_callers_approx(_store(spark, tables).read("callbacks"))
+
+
+# Lookups, sessions and households ---------------------------------------------
+
+def assign_program_week(spark: SparkSession, tables: str) -> DataFrame:
+    return lookups.assign_program_week(_store(spark, tables).read("callbacks"))
+
+
+def strict_predecessor(spark: SparkSession, tables: str) -> DataFrame:
+    return lookups.strict_predecessor(_store(spark, tables).read("callbacks"))
+
+
+def char_positions(spark: SparkSession, tables: str) -> DataFrame:
+    return lookups.char_positions(_store(spark, tables).read("patients"))
+
+
+def caller_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    return sessions.caller_sessions(_store(spark, tables).read("callbacks"))
+
+
+def household_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return households.household_clusters(s.read("patients"), s.read("calls"))
+
+
+def answer_propensity_model(spark: SparkSession, tables: str, cutoff: str = "2024-03-01") -> DataFrame:
+    """Out-of-time completion scores; the fitted model is saved under the run folder."""
+    result = model.answer_propensity_model(
+        _store(spark, tables).read("calls"), cutoff, model_path=run_folder(spark, "answer_propensity_model"),
+        evaluate=False,
+    )
+    return result.scores
+
+
+def sql_source(spark: SparkSession, tables: str, query_file: str | None = "reminder_cohort.sql",
+               query_text: str | None = None, as_of: str = "2024-03-18") -> DataFrame:
+    """Run SQL over the registered tables; by default the reminder cohort as a SQL file."""
+    _store(spark, tables).register_views(["patients", "enrolments", "assignments", "calls"])
+    args = {"as_of": dt.date.fromisoformat(as_of)} if query_file or (query_text and ":as_of" in query_text) else None
+    return _sql_source(spark, query_file=query_file, query_text=query_text, args=args)
