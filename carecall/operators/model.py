@@ -35,7 +35,8 @@ def propensity_rows(calls: DataFrame) -> DataFrame:
 
 
 def propensity_pipeline(reg_param: float = 0.01) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in FEATURES]
+    # One indexer over all columns fits every vocabulary in a single pass over the data.
+    idx = [StringIndexer(inputCols=FEATURES, outputCols=[f"{c}_i" for c in FEATURES], handleInvalid="keep")]
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in FEATURES], outputCols=[f"{c}_v" for c in FEATURES],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in FEATURES], outputCol="features")
