@@ -180,11 +180,16 @@ def queue_status_counts(calls: DataFrame) -> DataFrame:
     )
 
 
-def duration_quantiles(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def duration_quantiles(calls: DataFrame, accuracy: int = 10_000, probs: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:
     """Approximate median and 90th percentile talk time of completed calls per site and slot.
 
-    ``percentile_approx`` keeps a bounded sketch per group (relative rank
-    error 1/accuracy) and always returns one of the group's values.
+    ``percentile_approx`` keeps a bounded sketch per group and returns the
+    smallest value whose rank reaches q x n. Durations are whole seconds with
+    many ties, so that value's rank can overshoot q x n by the size of its tie
+    group while the next smaller value would be closer. A second aggregate
+    pass counts, per group, the values below and up to each candidate and
+    the largest value below it, and keeps whichever of the two is closer to
+    q x n. Both passes are partially aggregated group-bys over the rows.
     """
     rows = calls.select(
         "site",
@@ -197,10 +202,27 @@ def duration_quantiles(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
     ).where(is_exactly("s.st", "Completed") & F.col("s.d").isNotNull()).select(
         "site", "s.slot", F.col("s.d").cast("double").alias("v")
     )
-    q = F.percentile_approx("v", [0.5, 0.9], accuracy)
-    return rows.groupBy("site", "slot").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "site", "slot", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
+    keys = ["site", "slot"]
+    cand = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", list(probs), accuracy).alias("q")
     )
+    j = rows.join(cand, keys, "left")
+    aggs = []
+    for i in range(len(probs)):
+        qi = F.col("q")[i]
+        aggs += [
+            F.count_if(F.col("v") <= qi).alias(f"le{i}"),
+            F.count_if(F.col("v") < qi).alias(f"lt{i}"),
+            F.max(F.when(F.col("v") < qi, F.col("v"))).alias(f"prev{i}"),
+        ]
+    ranks = j.groupBy(*keys).agg(*aggs)
+    out = cand.join(ranks, keys)
+    picks = []
+    for i, prob in enumerate(probs):
+        target = F.col("n") * F.lit(prob)
+        keep = F.col(f"prev{i}").isNull() | (F.abs(F.col(f"le{i}") - target) <= F.abs(F.col(f"lt{i}") - target))
+        picks.append(F.when(keep, F.col("q")[i]).otherwise(F.col(f"prev{i}")))
+    return out.select("site", "slot", "n", picks[0].alias("p50"), picks[1].alias("p90"))
 
 
 def distinct_callers_approx(callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG, rsd: float = 0.01) -> DataFrame:
