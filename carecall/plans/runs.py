@@ -169,6 +169,7 @@ def append_existing(spark: SparkSession, batch: DataFrame, path: str, dry_run: b
 
 def store_insert_if_absent(spark: SparkSession, ledger_path: str, batch: DataFrame) -> RunReport:
     """Insert batch rows whose uuid is new, writing only the dates that gain rows."""
+    batch = stage(spark, batch, "insert_batch")
     calls = read_ledger(spark, ledger_path)
     change = ledger.insert_if_absent(calls, batch)
     new = stage(spark, ledger.conform_to_schema(batch.join(calls.select("uuid"), "uuid", "left_anti")), "insert")
@@ -180,6 +181,7 @@ def store_insert_if_absent(spark: SparkSession, ledger_path: str, batch: DataFra
 
 def store_update_by_key(spark: SparkSession, ledger_path: str, updates: DataFrame) -> RunReport:
     """Overwrite columns by uuid and rewrite only the dates of the matched rows; ok says all matched."""
+    updates = stage(spark, updates, "update_batch")
     calls = read_ledger(spark, ledger_path)
     change = ledger.update_by_key(calls, updates)
     days = dates_in(calls.join(updates.select("uuid"), "uuid", "left_semi"))
@@ -190,6 +192,8 @@ def store_update_by_key(spark: SparkSession, ledger_path: str, updates: DataFram
 
 def store_delete_by_key(spark: SparkSession, ledger_path: str, uuids: DataFrame) -> tuple[RunReport, DataFrame]:
     """Delete listed uuids, rewriting only the dates that lost rows; returns the deletion audit too."""
+    # Inputs may be read from the ledger itself; staging them first keeps them valid after the rewrite.
+    uuids = stage(spark, uuids.select("uuid"), "delete_list")
     calls = read_ledger(spark, ledger_path)
     audit = stage(spark, ledger.deletion_audit(calls, uuids), "deletion_audit")
     gone = calls.join(uuids.select("uuid").distinct(), "uuid", "left_semi")
