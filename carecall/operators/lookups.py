@@ -48,45 +48,36 @@ def strict_predecessor(callbacks: DataFrame, bucket_hours: int = 24) -> DataFram
     """For each unanswered call end, the number's last completed call end strictly before it.
 
     A backward as-of join done skew-safely in two levels. Time is cut into
-    buckets; within a (number, bucket) a window over the union of probes and
-    completions carries the latest completion forward (probes sort before
-    completions at equal instants, so equal instants never count). Across
-    buckets, a running maximum over per-(number, bucket) summaries, whose
-    count is bounded by the time span rather than the data, supplies the
+    buckets; within a (number, bucket) a window over probes and completions
+    carries the latest completion forward (probes sort before completions
+    at equal instants, so equal instants never count). Across buckets, a
+    running maximum over per-(number, bucket) summaries, whose count is
+    bounded by the time span rather than by the data, supplies the
     completion carried in from earlier buckets.
     """
-    ends = dedupe_events(
-        callbacks.where(is_post() & ~is_connect() & F.col("callerNumber").isNotNull()).select(
-            "event_id", "callerNumber", "received_at", "callSessionState"
-        )
-    )
     bucket = F.floor(F.unix_micros("received_at") / F.lit(bucket_hours * 3_600 * 1_000_000)).cast("long")
-    probes = ends.where(is_exactly("callSessionState", "NotAnswered")).select(
-        "event_id", "callerNumber", "received_at", bucket.alias("bucket"), F.lit(0).alias("kind")
-    )
-    done = ends.where(is_exactly("callSessionState", "Completed")).select(
-        F.lit(None).cast("long").alias("event_id"), "callerNumber", "received_at", bucket.alias("bucket"),
-        F.lit(1).alias("kind"),
+    state = F.col("callSessionState")
+    ends = dedupe_events(
+        callbacks.where(
+            is_post() & ~is_connect() & F.col("callerNumber").isNotNull()
+            & (is_exactly("callSessionState", "NotAnswered") | is_exactly("callSessionState", "Completed"))
+        ).select("event_id", "callerNumber", "received_at", "callSessionState")
+    ).select(
+        "event_id", "callerNumber", "received_at", bucket.alias("bucket"),
+        F.when(state == "Completed", F.lit(1)).otherwise(F.lit(0)).alias("kind"),
     )
-    both = probes.unionByName(done)
     w = (
         Window.partitionBy("callerNumber", "bucket")
         .orderBy("received_at", "kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    within = both.withColumn(
-        "prev_in", F.max(F.when(F.col("kind") == 1, F.col("received_at"))).over(w)
+    done_at = F.when(F.col("kind") == 1, F.col("received_at"))
+    within = ends.select(
+        "event_id", "callerNumber", "received_at", "bucket", "kind", F.max(done_at).over(w).alias("prev_in")
     ).where(F.col("kind") == 0)
-    per_bucket = done.groupBy("callerNumber", "bucket").agg(F.max("received_at").alias("bmax"))
+    per_bucket = ends.groupBy("callerNumber", "bucket").agg(F.max(done_at).alias("bmax"))
     wb = Window.partitionBy("callerNumber").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # Every bucket of a number that has probes needs its carry, including buckets with no completion.
-    probe_buckets = probes.select("callerNumber", "bucket").distinct()
-    keyed = probe_buckets.unionByName(per_bucket.select("callerNumber", "bucket")).distinct()
-    carried = (
-        keyed.join(per_bucket, ["callerNumber", "bucket"], "left")
-        .withColumn("carry", F.max("bmax").over(wb))
-        .select("callerNumber", "bucket", "carry")
-    )
+    carried = per_bucket.select("callerNumber", "bucket", F.max("bmax").over(wb).alias("carry"))
     j = within.join(carried, ["callerNumber", "bucket"], "left")
     return j.select(
         "event_id", "callerNumber", "received_at",

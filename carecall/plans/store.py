@@ -17,10 +17,21 @@ from carecall.schema import LEDGER_KEY, LEDGER_REQUIRED
 from carecall.session import run_folder
 
 
+def rebalanced(df: DataFrame, partition_by: tuple[str, ...] | list[str]) -> DataFrame:
+    """Ask adaptive execution to size the write tasks for a partitioned write.
+
+    The ``rebalance`` hint shuffles by the partition columns and lets AQE
+    split a large partition over several tasks and merge small ones, so a
+    write produces a few files per partition instead of one per task and
+    partition, and a hot date still spreads over many tasks.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def stage(spark: SparkSession, df: DataFrame, job: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` to a fresh staging folder and return it read back from there."""
     path = run_folder(spark, f"stage/{job}")
-    w = df.write.mode("errorifexists")
+    w = rebalanced(df, partition_by).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -44,7 +55,7 @@ def replace_partitions(
     if validate_key is not None:
         require_valid(staged, validate_key, LEDGER_REQUIRED if required is None else required)
     (
-        staged.write.mode("overwrite")
+        rebalanced(staged, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -60,13 +71,13 @@ def empty_partitions(spark: SparkSession, template: DataFrame, path: str, column
 
 def append_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("date",)) -> None:
     """Append rows under their partitions; a missing table is created."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    rebalanced(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def write_manifest(df: DataFrame, path: str) -> None:
     """Store a dial manifest partitioned by date and slot, replacing that date and slot only."""
     (
-        df.select("uuid", "date", "slot", "phone")
+        rebalanced(df.select("uuid", "date", "slot", "phone"), ("date", "slot"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date", "slot")
