@@ -217,3 +217,59 @@ def store_drop_column(spark: SparkSession, path: str, name: str = "note") -> Run
     staged = stage(spark, ledger.drop_column(df, name), "drop_column", partition_by=("date",))
     staged.write.mode("overwrite").partitionBy("date").parquet(path)
     return RunReport("drop_column", 1)
+
+
+def run_callback_ingest(spark: SparkSession, callbacks: DataFrame, store_path: str,
+                        config: OutreachConfig = DEFAULT_CONFIG) -> RunReport:
+    """Load the log into the clean event table, partitioned by business date.
+
+    Only event ids not yet stored in the touched dates are appended, so a
+    rerun, or a restart after a stop, neither repeats nor loses an event.
+    """
+    from carecall.streaming.sinks import append_absent
+
+    clean = cb.callback_ingest(callbacks, config)
+    touched = append_absent(spark, clean, store_path, ["event_id"], "business_date")
+    return RunReport("callback_ingest", len(touched), True, {"dates": len(touched)})
+
+
+def run_ledger_refresh(spark: SparkSession, tables: str, ledger_path: str,
+                       config: OutreachConfig = DEFAULT_CONFIG) -> RunReport:
+    """Rebuild every slot column of the stored ledger from receipts and callbacks.
+
+    The result is validated against the key and NOT NULL rules before any
+    date partition is replaced; rerunning on the same input gives the same
+    ledger.
+    """
+    from carecall.operators.refresh import ledger_refresh
+    from carecall.sources.audio import audio_catalog
+
+    s = TableStore(spark, tables)
+    calls = read_ledger(spark, ledger_path)
+    out = ledger_refresh(calls, s.read("dial_receipts"), s.read("callbacks"), audio_catalog(s.read("audio_listing"), config),
+                         config)
+    replace_partitions(spark, out, ledger_path)
+    return RunReport("ledger_refresh", 0)
+
+
+def run_record_audio(spark: SparkSession, ledger_path: str, callbacks: DataFrame, catalog: DataFrame,
+                     config: OutreachConfig = DEFAULT_CONFIG) -> RunReport:
+    """Write the chosen message name and whether it existed into each row's slot."""
+    from carecall.schema import AUDIO_FIELDS
+
+    calls = read_ledger(spark, ledger_path)
+    audio = stage(spark, cb.record_audio(callbacks, calls, catalog, config), "record_audio")
+    days = dates_in(audio.join(calls.select("uuid", "date"), "uuid"))
+    updated = apply_slot_values(calls.where(F.col("date").isin(*days)), audio, AUDIO_FIELDS)
+    replace_partitions(spark, updated, ledger_path)
+    return RunReport("record_audio", audio.count())
+
+
+def run_propensity_model(spark: SparkSession, tables: str, model_path: str, scores_path: str,
+                         cutoff: str = "2024-03-01") -> RunReport:
+    """Fit and save the completion model, store the out-of-time scores and report their ROC AUC."""
+    from carecall.operators.model import answer_propensity_model
+
+    res = answer_propensity_model(TableStore(spark, tables).read("calls"), cutoff, model_path=model_path)
+    res.scores.write.mode("overwrite").parquet(scores_path)
+    return RunReport("answer_propensity_model", spark.read.parquet(scores_path).count(), True, {"auc": res.auc})

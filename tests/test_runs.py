@@ -157,3 +157,39 @@ def test_results_survive_repartitioning(spark, folders):
     base = rows_of_spark(cb.record_outcome(calls, events))
     shuffled = rows_of_spark(cb.record_outcome(calls.repartition(7), events.repartition(13, "sessionId")))
     assert_same(shuffled, base, "record_outcome after repartition")
+
+
+def test_callback_ingest_is_idempotent(spark, folders, scratch):
+    from carecall.operators import callbacks as cb
+
+    cbs = TableStore(spark, folders["odd"]).read("callbacks")
+    path = os.path.join(scratch, f"events-{uuid.uuid4().hex}")
+    half = cbs.where(F.col("event_id") % 2 == 0)
+    runs.run_callback_ingest(spark, half, path)
+    runs.run_callback_ingest(spark, cbs, path)
+    runs.run_callback_ingest(spark, cbs, path)
+    stored = spark.read.parquet(path)
+    assert "business_date" in stored.columns
+    want = rows_of_spark(cb.callback_ingest(cbs))
+    cols = ["event_id", "received_at", "business_date", "kind", "direction", "callerNumber", "callSessionState",
+            "duration", "duration_ok", "sessionId"]
+    assert_same(rows_of_spark(stored.select(*cols)), want, "ingest")
+
+
+def test_ledger_refresh_run_is_repeatable(spark, folders, ledger_copy):
+    from carecall.operators.refresh import ledger_refresh
+    from carecall.sources.audio import audio_catalog
+
+    s = TableStore(spark, folders["sf0.001"])
+    want = rows_of_spark(ledger_refresh(s.read("calls"), s.read("dial_receipts"), s.read("callbacks"),
+                                        audio_catalog(s.read("audio_listing"))))
+    runs.run_ledger_refresh(spark, folders["sf0.001"], ledger_copy)
+    runs.run_ledger_refresh(spark, folders["sf0.001"], ledger_copy)
+    got = rows_of_spark(runs.read_ledger(spark, ledger_copy))
+    assert_same(got, want, "refresh")
+
+
+def test_propensity_run_reports_auc(spark, folders, scratch):
+    rep = runs.run_propensity_model(spark, folders["sf0.01"], os.path.join(scratch, f"m-{uuid.uuid4().hex}"),
+                                    os.path.join(scratch, f"s-{uuid.uuid4().hex}"))
+    assert rep.n_rows > 0 and rep.details["auc"] >= 0.55
