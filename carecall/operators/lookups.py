@@ -44,7 +44,7 @@ def assign_program_week(callbacks: DataFrame, config: OutreachConfig = DEFAULT_C
     )
 
 
-def strict_predecessor(callbacks: DataFrame, bucket_hours: int = 24) -> DataFrame:
+def strict_predecessor(callbacks: DataFrame, bucket_minutes: int = 10) -> DataFrame:
     """For each unanswered call end, the number's last completed call end strictly before it.
 
     A backward as-of join done skew-safely in two levels. Time is cut into
@@ -53,9 +53,11 @@ def strict_predecessor(callbacks: DataFrame, bucket_hours: int = 24) -> DataFram
     at equal instants, so equal instants never count). Across buckets, a
     running maximum over per-(number, bucket) summaries, whose count is
     bounded by the time span rather than by the data, supplies the
-    completion carried in from earlier buckets.
+    completion carried in from earlier buckets. Small buckets keep a hot
+    number's share of one task small; the carry window then holds one row
+    per active bucket of a number, bounded by the time span.
     """
-    bucket = F.floor(F.unix_micros("received_at") / F.lit(bucket_hours * 3_600 * 1_000_000)).cast("long")
+    bucket = F.floor(F.unix_micros("received_at") / F.lit(bucket_minutes * 60 * 1_000_000)).cast("long")
     state = F.col("callSessionState")
     ends = dedupe_events(
         callbacks.where(
