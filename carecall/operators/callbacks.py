@@ -491,3 +491,14 @@ SELECT r.uuid, r.date, r.slot, r.stored, o.endstatus AS derived
 FROM r LEFT JOIN o ON o.uuid = r.uuid AND o.slot = r.slot
 WHERE r.stored IS DISTINCT FROM o.endstatus
 """
+
+DECISION_SUMMARY_BY_DAY_SQL = """
+WITH d AS (""" + CONNECT_DECISIONS_SQL + """)
+SELECT business_date, count(*) AS n_events,
+       count(*) FILTER (WHERE action = 'play' AND existed) AS n_played,
+       count(*) FILTER (WHERE action = 'play' AND NOT existed) AS n_fallback,
+       count(*) FILTER (WHERE reason = 'inbound') AS n_inbound,
+       count(*) FILTER (WHERE reason = 'no_row') AS n_no_row,
+       count(*) FILTER (WHERE reason = 'ambiguous') AS n_ambiguous
+FROM d GROUP BY business_date
+"""

@@ -237,6 +237,40 @@ def distinct_callers_approx(callbacks: DataFrame, config: OutreachConfig = DEFAU
     )
 
 
+def decision_summary_by_day(decisions: DataFrame) -> DataFrame:
+    """Per business date: connect events decided, messages played as built, fallbacks, and rejects by reason.
+
+    Shows how many connected caregivers heard the message meant for them,
+    and where missing audio or ambiguous ledger rows cost a reminder.
+    """
+    play = F.col("action") == "play"
+    return decisions.groupBy("business_date").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if(play & F.col("existed")).cast("long").alias("n_played"),
+        F.count_if(play & ~F.col("existed")).cast("long").alias("n_fallback"),
+        F.count_if(is_exactly("reason", "inbound")).cast("long").alias("n_inbound"),
+        F.count_if(is_exactly("reason", "no_row")).cast("long").alias("n_no_row"),
+        F.count_if(is_exactly("reason", "ambiguous")).cast("long").alias("n_ambiguous"),
+    )
+
+
+def unreached_patients(calls: DataFrame) -> DataFrame:
+    """Patients dialled at least once whose calls were never answered, for follow-up by clinic staff.
+
+    Per pid over the ledger's actual calls: calls made, the first and last
+    call dates and the site; only pids with no answered slot are kept.
+    """
+    answered = F.coalesce(F.col("morning_answer"), F.lit(False)) | F.coalesce(F.col("afternoon_answer"), F.lit(False))
+    per = calls.where(F.col("actual_call")).groupBy("pid").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count_if(answered).alias("n_answered"),
+        F.min("date").alias("first_call_date"),
+        F.max("date").alias("last_call_date"),
+        F.max_by("site", F.struct("date", "uuid")).alias("site"),
+    )
+    return per.where(F.col("n_answered") == 0).select("pid", "site", "n_calls", "first_call_date", "last_call_date")
+
+
 # Reference SQL (DuckDB).
 PHONE_COLLISIONS_SQL = """
 SELECT date, phone, count(*) AS n_actual, list_sort(list_distinct(list(pid))) AS pids
@@ -329,3 +363,11 @@ SELECT date, slot, status, count(*) AS n_rows, count(*) FILTER (WHERE queued) AS
   WHERE actual_call AND curr_call = 'afternoon'
 ) GROUP BY date, slot, status
 """
+
+UNREACHED_PATIENTS_SQL = """
+SELECT pid, arg_max_null(site, (date, uuid)) AS site, count(*) AS n_calls,
+       min(date) AS first_call_date, max(date) AS last_call_date
+FROM calls WHERE actual_call
+GROUP BY pid
+HAVING count(*) FILTER (WHERE coalesce(morning_answer, false) OR coalesce(afternoon_answer, false)) = 0
+"""

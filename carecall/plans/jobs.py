@@ -287,3 +287,12 @@ def sql_source(spark: SparkSession, tables: str, query_file: str | None = "remin
     _store(spark, tables).register_views(["patients", "enrolments", "assignments", "calls"])
     args = {"as_of": dt.date.fromisoformat(as_of)} if query_file or (query_text and ":as_of" in query_text) else None
     return _sql_source(spark, query_file=query_file, query_text=query_text, args=args)
+
+
+def decision_summary_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return reports.decision_summary_by_day(cb.connect_decisions(s.read("callbacks"), s.read("calls"), catalog_of(s)))
+
+
+def unreached_patients(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.unreached_patients(_store(spark, tables).read("calls"))
