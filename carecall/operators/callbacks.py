@@ -324,7 +324,7 @@ def outcome_mismatches(calls: DataFrame, outcomes: DataFrame) -> DataFrame:
     return j.where(~F.col("stored").eqNullSafe(F.col("derived"))).select("uuid", "date", "slot", "stored", "derived")
 
 
-# Reference SQL (DuckDB, session time zone UTC). Shared fragments first.
+# Result SQL (DuckDB, session time zone UTC). Shared fragments first.
 _TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 _IS_CONNECT_SQL = (
     "coalesce(CASE WHEN regexp_matches(" + _TRIM.format(c="isActive") + ", '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "

@@ -141,7 +141,7 @@ def cohort_sizes_by_date(
     return rows.groupBy("as_of", call_type.alias("call_type")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-# Reference SQL (DuckDB) for the default run date 2024-03-18, programme week 43.
+# Result SQL (DuckDB) for the default run date 2024-03-18, programme week 43.
 REMINDER_COHORT_SQL = """
 SELECT p.pid, p.phone, p.langpref, split_part(p.site, '-', 1) AS site,
        CASE 43 - e.enr_week WHEN 1 THEN 'wk1' WHEN 2 THEN 'wk2' WHEN 3 THEN 'wk3' ELSE 'wk4' END AS call_type,

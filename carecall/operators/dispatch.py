@@ -177,7 +177,7 @@ def orphan_receipt_entries(receipts: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 AFTERNOON_RETRY_SQL = """
 SELECT pid, phone, language, site, call_type, phone_type, uuid FROM calls
 WHERE date = DATE '2024-03-18' AND actual_call

@@ -92,7 +92,7 @@ def char_positions(patients: DataFrame, ch: str = "-") -> DataFrame:
     return patients.select("pid", _char_positions("site", ch).alias("positions"))
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 ASSIGN_PROGRAM_WEEK_SQL = """
 SELECT event_id, received_at,
        CASE WHEN w BETWEEN 1 AND 59 THEN w END AS week

@@ -107,7 +107,7 @@ def preview_rows(calls: DataFrame, as_of: dt.date | str | None = None, n: int =
     )
 
 
-# Reference SQL (DuckDB) for the default run date.
+# Result SQL (DuckDB) for the default run date.
 LEDGER_DAY_SCAN_SQL = "SELECT pid, phone FROM calls WHERE date = DATE '2024-03-18'"
 
 PREVIEW_ROWS_SQL = """

@@ -271,7 +271,7 @@ def unreached_patients(calls: DataFrame) -> DataFrame:
     return per.where(F.col("n_answered") == 0).select("pid", "site", "n_calls", "first_call_date", "last_call_date")
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 PHONE_COLLISIONS_SQL = """
 SELECT date, phone, count(*) AS n_actual, list_sort(list_distinct(list(pid))) AS pids
 FROM calls WHERE actual_call GROUP BY date, phone HAVING count(*) > 1

@@ -54,7 +54,7 @@ def caller_sessions(callbacks: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).drop("session")
 
 
-# Reference SQL (DuckDB): a plain per-number window over the events.
+# Result SQL (DuckDB): a plain per-number window over the events.
 CALLER_SESSIONS_SQL = """
 WITH e AS (
   SELECT DISTINCT event_id, callerNumber, received_at,
