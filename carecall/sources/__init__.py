@@ -1,6 +1,7 @@
 """Sources: tables, dial receipts, the webhook log, the audio catalogue and SQL."""
 
 from carecall.sources.callbacks import callback_source, callback_stream
+from carecall.sources.jdbc import jdbc_append, jdbc_source
 from carecall.sources.audio import audio_catalog, known_messages, list_audio_folder
 from carecall.sources.receipts import receipt_entries
 from carecall.sources.sql import sql_source
@@ -8,5 +9,5 @@ from carecall.sources.tables import SchemaMismatch, TableStore, check_schema
 
 __all__ = [
     "SchemaMismatch", "TableStore", "audio_catalog", "callback_source", "callback_stream", "check_schema", "known_messages",
-    "list_audio_folder", "receipt_entries", "sql_source",
+    "jdbc_append", "jdbc_source", "list_audio_folder", "receipt_entries", "sql_source",
 ]
