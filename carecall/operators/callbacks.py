@@ -200,8 +200,9 @@ def record_outcome(calls: DataFrame, callbacks: DataFrame, config: OutreachConfi
     per_half = ends.groupBy("business_date", "callerNumber", "after_flip").agg(
         F.max_by(_outcome_struct(), F.struct("received_at", "event_id")).alias("w")
     )
-    rows = calls.where(F.col("actual_call")).select("uuid", "date", "phone", "curr_call")
-    first_curr = rows.groupBy("date", "phone").agg(F.min_by("curr_call", "uuid").alias("first_curr"))
+    rows = calls.where(F.col("actual_call")).select("uuid", "date", "phone")
+    # The same per-(date, phone) aggregate as the connect lookup, so a plan using both reuses it.
+    first_curr = actual_targets(calls).select("date", "phone", F.col("first.curr_call").alias("first_curr"))
     keyed = per_half.join(
         first_curr,
         (per_half["business_date"] == first_curr["date"]) & (per_half["callerNumber"] == first_curr["phone"]),

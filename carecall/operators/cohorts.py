@@ -109,6 +109,33 @@ def absentee_cohort(
     )
 
 
+def daily_candidates(
+    patients: DataFrame,
+    enrolments: DataFrame,
+    assignments: DataFrame,
+    as_of: dt.date | str | None = None,
+    config: OutreachConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Both cohorts of one run date in a single pass: reminders and absentees, union all.
+
+    One scan filtered on all eight visit dates, one semi join and one
+    enrolment join serve both cohorts (the dates never overlap, so each row
+    belongs to exactly one); the rows equal ``reminder_cohort`` plus
+    ``absentee_cohort``.
+    """
+    day = as_date(as_of)
+    rem_dates = visit_dates(day, config.reminder_offsets)
+    abs_dates = visit_dates(day, config.absentee_offsets)
+    p = _eligible(patients, assignments, rem_dates + abs_dates)
+    rows = p.join(enrolments.select("pid", "enr_week"), "pid", "left")
+    call_type = F.when(F.col("nvdate").isin(*abs_dates), F.lit("drop")).otherwise(
+        week_bucket(F.lit(config.program_week_of(day)), F.col("enr_week"))
+    )
+    return rows.select(
+        "pid", "phone", "langpref", site_prefix("site").alias("site"), call_type.alias("call_type"), "phoneowner"
+    )
+
+
 def cohort_sizes_by_date(
     patients: DataFrame,
     enrolments: DataFrame,

@@ -63,19 +63,24 @@ def ledger_day_scan(calls: DataFrame, as_of: dt.date | str | None = None) -> Dat
 
 def morning_plan(
     reminders: DataFrame,
-    absentees: DataFrame,
+    absentees: DataFrame | None,
     calls: DataFrame,
     as_of: dt.date | str | None = None,
     config: OutreachConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """The day's new ledger rows: both cohorts, one actual call per raw phone, phones normalised.
 
-    Candidates whose pid already has a ledger row on ``as_of`` are removed
-    after flagging, and flags are not recomputed. Each row gets an id hashed
-    from its content, so the plan is the same on every recomputation.
+    ``reminders`` and ``absentees`` are the two cohorts, or ``reminders``
+    alone holds both (as ``daily_candidates`` gives them) when
+    ``absentees`` is None. Candidates whose pid already has a ledger row on
+    ``as_of`` are removed after flagging, and flags are not recomputed. Each
+    row gets an id hashed from its content, so the plan is the same on every
+    recomputation.
     """
     day = as_date(as_of)
-    candidates = reminders.select(*CANDIDATE_COLUMNS).unionByName(absentees.select(*CANDIDATE_COLUMNS))
+    candidates = reminders.select(*CANDIDATE_COLUMNS)
+    if absentees is not None:
+        candidates = candidates.unionByName(absentees.select(*CANDIDATE_COLUMNS))
     flagged = flag_one_per_phone(candidates)
     planned_today = ledger_day_scan(calls, day).select("pid")
     fresh = flagged.join(planned_today, "pid", "left_anti")

@@ -44,10 +44,8 @@ def absentee_cohort(spark: SparkSession, tables: str, as_of: dt.date | str | Non
 
 def morning_plan(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
     s = _store(spark, tables)
-    p, e, a = s.read("patients"), s.read("enrolments"), s.read("assignments")
-    return planning.morning_plan(
-        cohorts.reminder_cohort(p, e, a, as_of), cohorts.absentee_cohort(p, e, a, as_of), s.read("calls"), as_of
-    )
+    candidates = cohorts.daily_candidates(s.read("patients"), s.read("enrolments"), s.read("assignments"), as_of)
+    return planning.morning_plan(candidates, None, s.read("calls"), as_of)
 
 
 def cohort_sizes_by_date(
@@ -188,11 +186,9 @@ def replay_day(spark: SparkSession, tables: str, as_of: dt.date | str | None = N
     morning run saw it.
     """
     s = _store(spark, tables)
-    p, e, a = s.read("patients"), s.read("enrolments"), s.read("assignments")
+    candidates = cohorts.daily_candidates(s.read("patients"), s.read("enrolments"), s.read("assignments"), as_of)
     before = s.read("calls").where(F.col("date") != F.lit(as_date(as_of)))
-    plan = planning.morning_plan(
-        cohorts.reminder_cohort(p, e, a, as_of), cohorts.absentee_cohort(p, e, a, as_of), before, as_of
-    )
+    plan = planning.morning_plan(candidates, None, before, as_of)
     return refresh.replay_day(plan, s.read("dial_receipts"), s.read("callbacks"), catalog_of(s), as_of)
 
 

@@ -61,11 +61,9 @@ def run_morning(
     """
     day = as_date(as_of)
     s = TableStore(spark, tables)
-    p, e, a = s.read("patients"), s.read("enrolments"), s.read("assignments")
+    candidates = cohorts.daily_candidates(s.read("patients"), s.read("enrolments"), s.read("assignments"), day, config)
     calls = read_ledger(spark, ledger_path) if table_exists(spark, ledger_path) else spark.createDataFrame([], LEDGER_SCHEMA)
-    plan = planning.morning_plan(
-        cohorts.reminder_cohort(p, e, a, day, config), cohorts.absentee_cohort(p, e, a, day, config), calls, day, config
-    )
+    plan = planning.morning_plan(candidates, None, calls, day, config)
     staged = stage(spark, ledger.conform_to_schema(plan), "morning_plan")
     n = staged.count()
     if n == 0:

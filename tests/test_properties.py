@@ -76,3 +76,14 @@ def test_scans_read_only_needed_columns(spark, folders):
     plan = _plan(jobs.ledger_day_scan(spark, folders["sf0.001"]))
     assert "ReadSchema: struct<pid:string,date:date,phone:string>" in plan or \
         "ReadSchema: struct<pid:string,phone:string,date:date>" in plan, plan
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_daily_candidates_equal_both_cohorts(spark, folders, folder_name):
+    from tests.compare import assert_same, rows_of_spark
+
+    s = TableStore(spark, folders[folder_name])
+    p, e, a = s.read("patients"), s.read("enrolments"), s.read("assignments")
+    for d in ("2024-01-15", "2024-03-18"):
+        both = cohorts.reminder_cohort(p, e, a, d).unionByName(cohorts.absentee_cohort(p, e, a, d))
+        assert_same(rows_of_spark(cohorts.daily_candidates(p, e, a, d)), rows_of_spark(both), d)
