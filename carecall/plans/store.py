@@ -45,12 +45,23 @@ def replace_partitions(
     partition_by: tuple[str, ...] = ("date",),
     validate_key: str | None = LEDGER_KEY,
     required: list[str] | None = None,
+    stage_first: bool = True,
 ) -> None:
     """Replace exactly the partitions of ``path`` that ``df`` has rows for.
 
     With ``validate_key`` set, the staged rows must pass the key and NOT
-    NULL rules before anything at ``path`` changes.
+    NULL rules before anything at ``path`` changes. Staging is needed when
+    ``df`` reads from ``path`` itself; a caller that writes what it read
+    elsewhere, with no rule to check, may skip it.
     """
+    if not stage_first and validate_key is None:
+        (
+            rebalanced(df, partition_by).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
+        return
     staged = stage(spark, df, "replace")
     if validate_key is not None:
         require_valid(staged, validate_key, LEDGER_REQUIRED if required is None else required)
