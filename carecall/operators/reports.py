@@ -271,6 +271,45 @@ def unreached_patients(calls: DataFrame) -> DataFrame:
     return per.where(F.col("n_answered") == 0).select("pid", "site", "n_calls", "first_call_date", "last_call_date")
 
 
+def message_play_report(calls: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per slot and constructed message name: how often it was chosen, played as built, replaced, and completed.
+
+    Each actual call's slot that recorded a message counts once for that
+    message: ``n_played`` where the audio existed, ``n_fallback`` where the
+    fallback message was played instead, and ``n_completed`` where the slot
+    ended ``Completed``, with ``completion_rate`` = n_completed / n_chosen.
+    Messages with a low completion rate or many fallbacks point at audio to
+    record or re-record. Both slots are read in one scan (an inline of two
+    structs) and aggregated with partial aggregation on the map side, so the
+    few dozen message names never concentrate the rows before the combine.
+    """
+    slots = F.inline(F.array(*[
+        F.struct(
+            F.lit(s).alias("slot"),
+            F.col(f"{s}_audio_file_name").alias("name"),
+            F.col(f"{s}_audio_file_existed").alias("existed"),
+            is_exactly(f"{s}_endstatus", config.completed_status).alias("completed"),
+        )
+        for s in ("morning", "afternoon")
+    ]))
+    per = (
+        calls.where(F.col("actual_call"))
+        .select(slots)
+        .where(F.col("name").isNotNull())
+        .groupBy("slot", "name")
+        .agg(
+            F.count(F.lit(1)).alias("n_chosen"),
+            F.count_if(F.col("existed")).cast("long").alias("n_played"),
+            F.count_if(~F.col("existed")).cast("long").alias("n_fallback"),
+            F.count_if("completed").cast("long").alias("n_completed"),
+        )
+    )
+    return per.select(
+        "slot", "name", "n_chosen", "n_played", "n_fallback", "n_completed",
+        (F.col("n_completed") / F.col("n_chosen")).alias("completion_rate"),
+    )
+
+
 # Result SQL (DuckDB).
 PHONE_COLLISIONS_SQL = """
 SELECT date, phone, count(*) AS n_actual, list_sort(list_distinct(list(pid))) AS pids
@@ -371,3 +410,22 @@ FROM calls WHERE actual_call
 GROUP BY pid
 HAVING count(*) FILTER (WHERE coalesce(morning_answer, false) OR coalesce(afternoon_answer, false)) = 0
 """
+
+MESSAGE_PLAY_REPORT_SQL = """
+WITH s AS (
+  SELECT 'morning' AS slot, morning_audio_file_name AS name, morning_audio_file_existed AS existed,
+         morning_endstatus = 'Completed' AS completed
+  FROM calls WHERE actual_call
+  UNION ALL
+  SELECT 'afternoon', afternoon_audio_file_name, afternoon_audio_file_existed,
+         afternoon_endstatus = 'Completed'
+  FROM calls WHERE actual_call
+)
+SELECT slot, name, count(*) AS n_chosen,
+       count(*) FILTER (WHERE existed) AS n_played,
+       count(*) FILTER (WHERE NOT existed) AS n_fallback,
+       count(*) FILTER (WHERE completed) AS n_completed,
+       count(*) FILTER (WHERE completed) / count(*) AS completion_rate
+FROM s WHERE name IS NOT NULL
+GROUP BY slot, name
+"""

@@ -292,3 +292,7 @@ def decision_summary_by_day(spark: SparkSession, tables: str) -> DataFrame:
 
 def unreached_patients(spark: SparkSession, tables: str) -> DataFrame:
     return reports.unreached_patients(_store(spark, tables).read("calls"))
+
+
+def message_play_report(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.message_play_report(_store(spark, tables).read("calls"))
