@@ -318,3 +318,72 @@ def test_strict_predecessor(spark):
     )
     got = {r["event_id"]: r["prev_completed_at"] for r in lookups.strict_predecessor(ev).collect()}
     assert got == {2: dt.datetime(2024, 1, 15, 8), 3: dt.datetime(2024, 1, 15, 8), 5: None, 6: None}
+
+
+def test_replay_day_hand_worked(spark):
+    from carecall.operators.refresh import replay_day
+    from carecall.sources.audio import audio_catalog
+
+    plan = spark.createDataFrame(
+        [_ledger_row("a", "+1"), _ledger_row("b", "+2"), _ledger_row("c", "+3"), _ledger_row("d", "+3", actual=False)],
+        LEDGER_SCHEMA,
+    )
+    rx = spark.createDataFrame(
+        [
+            _receipt(1, "None", None, [("+1", "Queued"), ("+2", "Queued"), ("+3", "Failed")], ["+1", "+2", "+3"]),
+            _receipt(2, "None", None, [("+1", "Queued")], ["+1"], slot="afternoon", sent="2024-01-15 13:05:00"),
+            _receipt(3, "boom", None, [], ["+3"], slot="afternoon", sent="2024-01-15 13:05:00"),
+            # A request of the day before, which the replay must not read.
+            (4, day(-1), "morning", dt.datetime(2024, 1, 14, 8), ["+1"], "None", None, [("+1", "Failed")]),
+        ],
+        RECEIPT_SCHEMA,
+    )
+    ev = spark.createDataFrame(
+        [
+            _event(1, "2024-01-15 08:00:00", "+1", active="0", state="NotAnswered", dur="0"),
+            _event(7, "2024-01-15 08:30:00", "+2"),
+            _event(2, "2024-01-15 09:00:00", "+2", active="0", state="Completed", dur="30"),
+            _event(3, "2024-01-15 14:00:00", "+1"),
+            _event(4, "2024-01-15 14:05:00", "+1", active="0", state="Completed", dur="42"),
+            # Outside the business day (it runs from 23:00 UTC the evening before).
+            _event(5, "2024-01-14 10:00:00", "+1", active="0", state="Busy", dur="1"),
+            _event(6, "2024-01-15 23:30:00", "+3", active="0", state="Completed", dur="5"),
+        ],
+        CALLBACK_SCHEMA,
+    )
+    catalog = audio_catalog(
+        spark.createDataFrame(_audio(["own_hausa_kuri_wk1"]), "path string, length bigint, modificationTime timestamp")
+    )
+    got = {r["uuid"]: r for r in replay_day(plan, rx, ev, catalog, AS_OF).collect()}
+    assert sorted(got) == ["a", "b", "c", "d"]
+
+    def slot(r, s):
+        d = r[f"{s}_duration"]
+        return (r[f"{s}_at_queued"], r[f"{s}_at_queue_status"], r[f"{s}_answer"], r[f"{s}_endstatus"],
+                None if d is None else float(d), r[f"{s}_audio_file_name"], r[f"{s}_audio_file_existed"])
+
+    a, b, c, d = got["a"], got["b"], got["c"], got["d"]
+    assert a["curr_call"] == "afternoon"
+    assert slot(a, "morning") == (True, "Queued", False, "NotAnswered", 0.0, None, None)
+    assert slot(a, "afternoon") == (True, "Queued", True, "Completed", 42.0, "own_hausa_kuri_wk1", True)
+    assert b["curr_call"] == "morning"
+    assert slot(b, "morning") == (True, "Queued", True, "Completed", 30.0, "own_hausa_kuri_wk1", True)
+    assert slot(b, "afternoon") == (None, None, None, None, None, None, None)
+    assert c["curr_call"] == "afternoon"
+    assert slot(c, "morning") == (False, "Failed", False, None, None, None, None)
+    assert slot(c, "afternoon") == (False, "BULK ERROR (from API) - boom", None, None, None, None, None)
+    assert d["curr_call"] == "morning"
+    assert slot(d, "morning") == (None, None, False, None, None, None, None)
+
+
+def test_append_rows_by_name_fills_omitted_columns(spark):
+    table = spark.createDataFrame([_ledger_row("a", "+1")], LEDGER_SCHEMA)
+    # Columns in another order, most ledger columns omitted, and a repeated uuid: appending checks no key.
+    batch = spark.createDataFrame(
+        [("+2", "b", "P9", AS_OF), ("+1", "a", "P1", AS_OF)], "phone string, uuid string, pid string, date date"
+    )
+    out = ledger.append_rows(table, batch)
+    assert out.columns == [f.name for f in LEDGER_SCHEMA.fields]
+    rows = sorted((r["uuid"], r["pid"], r["phone"], r["date"], r["curr_call"], r["note"]) for r in out.collect())
+    assert rows == [("a", "P1", "+1", AS_OF, None, None), ("a", "Pa", "+1", AS_OF, "morning", None),
+                    ("b", "P9", "+2", AS_OF, None, None)]
