@@ -9,7 +9,7 @@ from carecall.config import DEFAULT_CONFIG, OutreachConfig
 from carecall.functions.events import is_exactly, is_post
 from carecall.functions.text import normalize_phone, site_prefix
 from carecall.functions.time import business_date, program_week_of_date
-from carecall.operators.callbacks import dedupe_events
+from carecall.operators.callbacks import _BD_SQL, _IS_CONNECT_SQL, connect_events, dedupe_events
 from carecall.operators.cohorts import in_care
 
 
@@ -310,6 +310,69 @@ def message_play_report(calls: DataFrame, config: OutreachConfig = DEFAULT_CONFI
     )
 
 
+def dispatch_latency(
+    receipts: DataFrame, callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG, bucket_minutes: int = 10
+) -> DataFrame:
+    """Per dial request and dialled number: how soon the provider connected the call, if it did.
+
+    A connect callback from a number (outbound, POSTed) belongs to the latest
+    request that dialled that number on the callback's business date and was
+    sent at or before the callback arrived (ties on ``sent_at`` go to the
+    larger ``batch_id``). Per request and number: ``n_connects`` owned, the
+    first one's arrival and ``latency_seconds`` since ``sent_at``; numbers
+    never connected keep nulls and a count of 0. Slow or missing connects
+    show provider queueing and which requests to chase.
+
+    Skew-safe as-of attribution: time is cut into buckets; inside a bucket a
+    window finds the latest request at or before each connect, and the
+    request carried in from earlier buckets comes from per-(date, number,
+    bucket) summaries, bounded by the time span rather than by the events.
+    A number holding a third of all callbacks therefore never lands whole in
+    one task, and no connect is paired with more than its own request.
+    """
+    bucket_us = bucket_minutes * 60 * 1_000_000
+    reqs = (
+        receipts.select("batch_id", "date", "slot", "sent_at", F.explode("numbers").alias("number"))
+        .where(F.col("number").isNotNull())
+        .distinct()
+    )
+    conns = connect_events(callbacks, config).where(
+        ~is_exactly("direction", "inbound") & F.col("callerNumber").isNotNull()
+    )
+    owner = F.struct(F.col("t").alias("sent_at"), F.col("batch_id").alias("batch_id"))
+    both = reqs.select(
+        "date", "number", F.col("sent_at").alias("t"), F.lit(0).alias("kind"), "batch_id"
+    ).unionByName(conns.select(
+        F.col("business_date").alias("date"), F.col("callerNumber").alias("number"), F.col("received_at").alias("t"),
+        F.lit(1).alias("kind"), F.lit(None).cast("long").alias("batch_id"),
+    )).withColumn("bucket", F.floor(F.unix_micros("t") / F.lit(bucket_us)).cast("long"))
+    from_request = F.when(F.col("kind") == 0, owner)
+    # Requests sort before connects at the same instant, so a connect at sent_at belongs to that request.
+    w = (
+        Window.partitionBy("date", "number", "bucket")
+        .orderBy("t", "kind", "batch_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    inside = both.select("date", "number", "bucket", "kind", "t", F.max(from_request).over(w).alias("in_bucket")).where(
+        F.col("kind") == 1
+    )
+    per_bucket = both.groupBy("date", "number", "bucket").agg(F.max(from_request).alias("latest"))
+    wb = Window.partitionBy("date", "number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("date", "number", "bucket", F.max("latest").over(wb).alias("carried"))
+    owned = (
+        inside.join(carried, ["date", "number", "bucket"], "left")
+        .select("date", "number", "t", F.coalesce("in_bucket", "carried").alias("owner"))
+        .where(F.col("owner").isNotNull())
+        .groupBy("date", "number", F.col("owner.batch_id").alias("batch_id"))
+        .agg(F.count(F.lit(1)).alias("n_connects"), F.min("t").alias("first_connect_at"))
+    )
+    return reqs.join(owned, ["batch_id", "date", "number"], "left").select(
+        "batch_id", "date", "slot", "number", "sent_at", "first_connect_at",
+        ((F.unix_micros("first_connect_at") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)).alias("latency_seconds"),
+        F.coalesce(F.col("n_connects"), F.lit(0)).cast("long").alias("n_connects"),
+    )
+
+
 # Result SQL (DuckDB).
 PHONE_COLLISIONS_SQL = """
 SELECT date, phone, count(*) AS n_actual, list_sort(list_distinct(list(pid))) AS pids
@@ -429,3 +492,27 @@ SELECT slot, name, count(*) AS n_chosen,
 FROM s WHERE name IS NOT NULL
 GROUP BY slot, name
 """
+
+DISPATCH_LATENCY_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT batch_id, date, slot, sent_at, n AS number
+  FROM (SELECT batch_id, date, slot, sent_at, unnest(numbers) AS n FROM dial_receipts)
+  WHERE n IS NOT NULL
+),
+c AS (
+  SELECT DISTINCT event_id, callerNumber, received_at, {_BD_SQL} AS business_date
+  FROM callbacks
+  WHERE method = 'POST' AND {_IS_CONNECT_SQL} AND direction IS DISTINCT FROM 'inbound' AND callerNumber IS NOT NULL
+),
+o AS (
+  SELECT c.event_id, c.callerNumber, c.business_date, c.received_at,
+         arg_max(r.batch_id, (r.sent_at, r.batch_id)) AS batch_id
+  FROM c JOIN r ON r.date = c.business_date AND r.number = c.callerNumber AND r.sent_at <= c.received_at
+  GROUP BY ALL
+)
+SELECT r.batch_id, r.date, r.slot, r.number, r.sent_at, min(o.received_at) AS first_connect_at,
+       (epoch_us(min(o.received_at)) - epoch_us(r.sent_at)) / 1000000.0 AS latency_seconds,
+       count(o.event_id) AS n_connects
+FROM r LEFT JOIN o ON o.batch_id = r.batch_id AND o.callerNumber = r.number AND o.business_date = r.date
+GROUP BY r.batch_id, r.date, r.slot, r.number, r.sent_at
+"""

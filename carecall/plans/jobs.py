@@ -296,3 +296,8 @@ def unreached_patients(spark: SparkSession, tables: str) -> DataFrame:
 
 def message_play_report(spark: SparkSession, tables: str) -> DataFrame:
     return reports.message_play_report(_store(spark, tables).read("calls"))
+
+
+def dispatch_latency(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return reports.dispatch_latency(s.read("dial_receipts"), s.read("callbacks"))

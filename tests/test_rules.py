@@ -387,3 +387,42 @@ def test_append_rows_by_name_fills_omitted_columns(spark):
     rows = sorted((r["uuid"], r["pid"], r["phone"], r["date"], r["curr_call"], r["note"]) for r in out.collect())
     assert rows == [("a", "P1", "+1", AS_OF, None, None), ("a", "Pa", "+1", AS_OF, "morning", None),
                     ("b", "P9", "+2", AS_OF, None, None)]
+
+
+def test_dispatch_latency_attribution(spark):
+    from carecall.operators.reports import dispatch_latency
+
+    rx = spark.createDataFrame(
+        [
+            _receipt(1, "None", None, [], ["+1", "+2", "+2"], sent="2024-01-15 08:00:00"),
+            _receipt(2, "None", None, [], ["+1"], slot="afternoon", sent="2024-01-15 13:05:00"),
+            # Two requests sent at the same instant: the larger batch_id owns what follows.
+            _receipt(3, "None", None, [], ["+3"], sent="2024-01-15 09:00:00"),
+            _receipt(4, "None", None, [], ["+3"], sent="2024-01-15 09:00:00"),
+        ],
+        RECEIPT_SCHEMA,
+    )
+    ev = spark.createDataFrame(
+        [
+            _event(1, "2024-01-15 08:00:00", "+1"),  # at the instant of sending: request 1
+            _event(2, "2024-01-15 08:15:00", "+1"),  # a later bucket: carried from request 1
+            _event(2, "2024-01-15 08:15:00", "+1"),  # a copy
+            _event(3, "2024-01-15 13:07:00", "+1"),  # after the afternoon request: request 2
+            _event(4, "2024-01-15 07:59:00", "+1"),  # before any request: nobody's
+            _event(5, "2024-01-15 08:30:00", "+1", direction="inbound"),
+            _event(6, "2024-01-15 09:01:00", "+3"),
+            _event(7, "2024-01-15 23:30:00", "+3"),  # the next business day
+            _event(8, "2024-01-15 09:02:00", "+3", active="0", state="Completed"),  # an end event
+        ],
+        CALLBACK_SCHEMA,
+    )
+    got = {(r["batch_id"], r["number"]): (r["n_connects"], r["first_connect_at"], r["latency_seconds"])
+           for r in dispatch_latency(rx, ev).collect()}
+    t = dt.datetime.fromisoformat
+    assert got == {
+        (1, "+1"): (2, t("2024-01-15 08:00:00"), 0.0),
+        (1, "+2"): (0, None, None),
+        (2, "+1"): (1, t("2024-01-15 13:07:00"), 120.0),
+        (3, "+3"): (0, None, None),
+        (4, "+3"): (1, t("2024-01-15 09:01:00"), 60.0),
+    }
