@@ -57,6 +57,7 @@ def _plan(df) -> str:
     "reminder_cohort", "morning_plan", "reconcile_dispatch", "connect_decisions", "record_outcome",
     "record_audio", "unmatched_callbacks", "ledger_refresh", "caller_sessions", "strict_predecessor",
     "session_pairs", "duration_quantiles", "weekly_reach_report", "missed_call_streaks",
+    "message_play_report", "dispatch_latency",
 ])
 def test_plans_have_no_python_or_cartesian(spark, folders, name):
     plan = _plan(getattr(jobs, name)(spark, folders["sf0.001"]))
