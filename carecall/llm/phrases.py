@@ -20,7 +20,7 @@ class RollingHash:
 
     def __init__(self, data: np.ndarray):
         codes = mix(np.arange(1, 257, dtype=np.uint64) * _SALT)
-        up, self.down = powers(1 << max(22, int(len(data) + 1).bit_length()))
+        up, self.down = powers(1 << max(20, int(len(data) + 1).bit_length()))
         self.total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(codes[data] * up[: len(data)], out=self.total[1:])
 

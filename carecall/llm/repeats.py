@@ -26,7 +26,7 @@ WINDOW = 200
 #: Bits of the filter that names the contexts to read again; its size does not grow with the data.
 FILTER_BITS = 1 << 26
 #: Contexts of one trigger string that a task may hold; those of more common ones are counted by Spark.
-HELD_CONTEXTS = 50_000
+HELD_CONTEXTS = 20_000
 
 
 def _contexts(batch: pa.RecordBatch, window: int) -> Iterator[dict]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 WORDS = 5
 #: Bits kept of each shingle's hash; the bits above hold the text's place in its slice.
 HASH_BITS = 48
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
@@ -81,7 +81,7 @@ def word_spans(word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def span_hashes(data: np.ndarray, *spans: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
     """For each pair of begins and ends, the hashes of the bytes between; A-Z count as a-z."""
-    up, down = powers(1 << max(22, int(len(data)).bit_length()))
+    up, down = powers(1 << max(20, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_codes()[data] * up[: len(data)], out=total[1:])
     return [mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64)) for start, end in spans]

@@ -10,6 +10,7 @@ no half of one.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecall.llm import huffman
+from carecall.llm.shingles import text_bytes
 from carecall.plans.store import stage
 from carecall.session import run_folder
 
@@ -39,14 +41,19 @@ def _tokenizer(path: str):
     return tokenizer
 
 
+def id_code(path: str) -> str:
+    """Type code of the unsigned integers that hold a tokenizer's ids: two bytes if all fit, else four."""
+    return "H" if _tokenizer(path).get_vocab_size() <= 1 << 16 else "I"
+
+
 class _Pieces(dict):
     """Token ids, as bytes, of a space and the text up to the next one."""
 
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer, code: str):
+        self.tokenizer, self.code = tokenizer, code
 
     def __missing__(self, piece: str) -> bytes:
-        found = np.array(self.tokenizer.encode(" " + piece, add_special_tokens=False).ids, np.uint32).tobytes()
+        found = array(self.code, self.tokenizer.encode(" " + piece, add_special_tokens=False).ids).tobytes()
         if len(self) < KNOWN_PIECES:  # frequent pieces come early
             self[piece] = found
         return found
@@ -54,56 +61,59 @@ class _Pieces(dict):
 
 @cache
 def byte_level_encoder(path: str):
-    """A function from a text to its token ids as little-endian unsigned 32-bit integers.
+    """A function from a text to its token ids as the bytes of integers of type ``id_code``.
 
     The split pattern of a byte-level tokenizer always begins a new word at a space before a
     character that is not white space, so text may be cut there and each distinct piece encoded once.
     Texts with other spaces, or with a special token's name, are encoded whole.
     """
-    tokenizer = _tokenizer(path)
-    pieces = _Pieces(tokenizer)
+    tokenizer, code = _tokenizer(path), id_code(path)
+    pieces = _Pieces(tokenizer, code)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def run(text: str) -> bytes:
         if not SPACE_RUN.search(text) and not any(s in text for s in special):
             first, *rest = text.split(" ")
-            head = np.array(tokenizer.encode(first, add_special_tokens=False).ids, np.uint32).tobytes()
-            return head + b"".join([pieces[x] for x in rest])
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+            head = array(code, tokenizer.encode(first, add_special_tokens=False).ids).tobytes()
+            return head + b"".join(map(pieces.__getitem__, rest))
+        return array(code, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     return run
 
 
 def _encode_texts(path: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, last = byte_level_encoder(path), np.array([end], np.uint32).tobytes()
+        encode, last = byte_level_encoder(path), array(id_code(path), [end])
         for batch in batches:
-            rows = [encode(t.as_py() or "") + last for t in batch.column("text")]
+            rows = [encode(t or "") + last.tobytes() for t in batch.column("text").to_pylist()]
+            sizes = [len(r) // last.itemsize for r in rows]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(r) // 4 for r in rows], pa.int64()), pa.array(rows, pa.binary())],
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(rows, pa.binary())],
                 ["id", "size", "tokens"],
             )
 
     return run
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for row in batch.column("tokens"):
-            more = np.bincount(np.frombuffer(row.as_buffer(), np.uint32), minlength=len(total))
+def _count(code: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            more = np.bincount(text_bytes(batch.column("tokens"))[0].view(code), minlength=len(total))
             more[: len(total)] += total
             total = more
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
+
+    return run
 
 
-def _write_segments(lengths: np.ndarray):
+def _write_segments(lengths: np.ndarray, code: str):
     """Sorted documents to segments; a segment ends with the document that fills it."""
     codes = huffman.canonical_codes(lengths)
 
     def segment(part: int, start: int, ids: list, sizes: list[int], tokens: list[bytes], kind: pa.DataType) -> pa.RecordBatch:
-        stream, blocks = huffman.encode(np.frombuffer(b"".join(tokens), np.uint32), codes, lengths)
+        stream, blocks = huffman.encode(np.frombuffer(b"".join(tokens), code), codes, lengths)
         values = [
             pa.array([part], pa.int32()), pa.array([start], pa.int64()), pa.array([sum(sizes)], pa.int64()),
             pa.array([ids], pa.list_(kind)), pa.array([sizes], pa.list_(pa.int64())),
@@ -116,10 +126,9 @@ def _write_segments(lengths: np.ndarray):
         ids, sizes, tokens, kind = [], [], [], None
         for batch in batches:
             kind = batch.schema.field("id").type
-            for name, row in zip(batch.column("id").to_pylist(), batch.column("tokens")):
-                row = row.as_py()
+            for name, size, row in zip(*(batch.column(c).to_pylist() for c in ("id", "size", "tokens"))):
                 ids.append(name)
-                sizes.append(len(row) // 4)
+                sizes.append(size)
                 tokens.append(row)
                 held += sizes[-1]
                 if held >= SEGMENT_TOKENS:
@@ -141,11 +150,11 @@ def write_token_files(
     its own, and ends with ``end_token``; null counts as empty. Repeated ids are separate documents.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
+    kind, code = texts.schema["id"].dataType.simpleString(), id_code(tokenizer_file)
     encoded = stage(
         spark, texts.mapInArrow(_encode_texts(tokenizer_file, end_token), f"id {kind}, size long, tokens binary"), "token_files"
     )
-    counts = encoded.select("tokens").mapInArrow(_count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = encoded.select("tokens").mapInArrow(_count(code), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     found = counts.toPandas()  # at most one row for each id of the vocabulary
     total = np.zeros(int(found["token"].max()) + 1 if len(found) else 1, np.int64)
     total[found["token"].to_numpy(np.int64)] = found["n"]
@@ -154,7 +163,7 @@ def write_token_files(
     (
         encoded.repartitionByRange("id").sortWithinPartitions("id")
         .mapInArrow(
-            _write_segments(lengths),
+            _write_segments(lengths, code),
             f"part int, start long, size long, ids array<{kind}>, sizes array<bigint>, blocks binary, stream binary",
         )
         .write.parquet(f"{folder}/segments")
