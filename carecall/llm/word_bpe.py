@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Distinct pieces whose result a task remembers.
-KNOWN_PIECES = 1 << 19
+KNOWN_PIECES = 1 << 18
 
 
 class WordCodec:
