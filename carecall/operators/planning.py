@@ -36,9 +36,8 @@ def flag_one_per_phone(candidates: DataFrame) -> DataFrame:
     Copies of identical rows are then restored with ``copy_no`` 0, 1, ...
     and only copy 0 of the winning row is the actual call.
     """
-    # Both the winner aggregate and the join back read the grouped candidates; persisting them
-    # computes the cohorts once (a lost block is recomputed from the same input files).
-    grouped = candidates.groupBy(*CANDIDATE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies")).persist()
+    # Not persisted: a later plan in the same session must see the tables as they are then.
+    grouped = candidates.groupBy(*CANDIDATE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
     winners = (
         grouped.groupBy("phone")
         .agg(F.min(F.struct("call_type", "pid")).alias("w"))

@@ -55,7 +55,8 @@ def run_morning(
 ) -> RunReport:
     """Plan the day, append it to the ledger and write the morning dial manifest.
 
-    Nothing is written when the plan is empty. The whole append is refused
+    The manifest lists every actual call of the day in the ledger, so a second run, or one after a run that
+    stopped before its manifest, leaves no call out. Nothing is appended when the plan is empty. The whole append is refused
     (with the offending rows) when a row has a null required column or a
     uuid repeats, within the plan or against the day's stored rows.
     """
@@ -66,12 +67,14 @@ def run_morning(
     plan = planning.morning_plan(candidates, None, calls, day, config)
     staged = stage(spark, ledger.conform_to_schema(plan), "morning_plan")
     n = staged.count()
+    today = stage(spark, calls.where(F.col("date") == F.lit(day)), "morning_ledger")
+    whole_day = staged.unionByName(today)
+    if n:
+        ledger.require_valid(whole_day)
+        append_partitioned(staged, ledger_path)
+    write_manifest(dispatch.dial_manifest(whole_day, day, "morning"), manifest_path)
     if n == 0:
         return RunReport("morning", 0, True, {"reason": "no calls to plan"})
-    today = calls.where(F.col("date") == F.lit(day))
-    ledger.require_valid(staged.unionByName(today))
-    append_partitioned(staged, ledger_path)
-    write_manifest(dispatch.dial_manifest(staged, day, "morning"), manifest_path)
     n_actual = staged.where(F.col("actual_call")).count()
     return RunReport("morning", n, True, {"n_actual": n_actual})
 

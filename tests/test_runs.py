@@ -72,6 +72,10 @@ def test_morning_run_appends_plan_and_manifest(spark, folders, scratch, ledger_c
     # Rerunning plans nobody twice: every candidate pid is already in that day's ledger.
     again = runs.run_morning(spark, tables, ledger_copy, manifest, d)
     assert again.n_rows == 0
+    # A run that finds nothing new still writes the whole manifest, should the first have stopped before it.
+    late = f"{manifest}-late"
+    runs.run_morning(spark, tables, ledger_copy, late, d)
+    assert spark.read.parquet(late).count() == m.count()
     audit = ledger.constraint_audit(runs.read_ledger(spark, ledger_copy)).where(F.col("n_violations") > 0)
     assert audit.count() == 0
 
