@@ -40,6 +40,10 @@ class WordCodec:
         self.ranks = {(a, b): i for i, (a, b) in enumerate(pairs)}
         bare = (t.removesuffix(self.end) if self.end else t for t in self.ids)
         self.joined = {t[i : i + 2] for t in bare for i in range(len(t) - 1)}
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the remembered results; the process may run other jobs' tasks next."""
         self.fragments: dict[tuple[str, bool], list[int]] = {}
         self.pieces: dict[str, tuple[bytes, str]] = {"": (b"", "")}
 
@@ -114,6 +118,7 @@ def word_codec(path: str) -> WordCodec:
 def _run(path: str, keep_text: bool):
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = word_codec(path)
+        codec.forget()  # what an earlier task in this process has kept
         for batch in batches:
             rows = [codec.encode_and_decode(t.as_py() or "") for t in batch.column("text")]
             columns = [batch.column("id"), pa.array([len(i) // 4 for i, _ in rows], pa.int64())]
@@ -124,6 +129,7 @@ def _run(path: str, keep_text: bool):
                 columns += [pa.array([hashlib.sha256(x).hexdigest() for x in column], pa.string())
                             for column in ([i for i, _ in rows], [t.encode() for _, t in rows])]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "a", "b"])
+        codec.forget()
 
     return digests
 
