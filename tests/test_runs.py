@@ -75,7 +75,7 @@ def test_morning_run_appends_plan_and_manifest(spark, folders, scratch, ledger_c
     # A run that finds nothing new still writes the whole manifest, should the first have stopped before it.
     late = f"{manifest}-late"
     runs.run_morning(spark, tables, ledger_copy, late, d)
-    assert spark.read.parquet(late).count() == m.count()
+    assert spark.read.parquet(late).count() == rep.details["n_actual"]
     audit = ledger.constraint_audit(runs.read_ledger(spark, ledger_copy)).where(F.col("n_violations") > 0)
     assert audit.count() == 0
 
