@@ -29,6 +29,7 @@ from carecall.functions.events import (
 )
 from carecall.functions.messages import message_name
 from carecall.functions.time import business_date, flip_instant
+from carecall.plans.store import stage
 from carecall.sources.audio import known_messages
 
 ROW_FIELDS = ["uuid", "phone_type", "language", "site", "call_type", "curr_call"]
@@ -83,13 +84,14 @@ def connect_matches(
 ) -> DataFrame:
     """Every connect event with its decision and, when played, the ledger row it matched.
 
-    Events are deduplicated on event_id (an even shuffle) before the lookup
-    join on (business date, number), so adaptive execution is free to split
-    the partitions of a hot number. The catalogue side is cut to the names
-    the rule can build, a proven bound, and broadcast.
+    The ledger's side of the lookup on (business date, number) is stored
+    before the join: adaptive execution splits a hot number's events over
+    several tasks only if the other side can be read again, which it cannot
+    for an aggregate in the same plan. The catalogue side is cut to the
+    names the rule can build, a proven bound, and broadcast.
     """
     ev = connect_events(callbacks, config)
-    tgt = actual_targets(calls)
+    tgt = stage(calls.sparkSession, actual_targets(calls), "call_targets")
     j = ev.join(
         tgt,
         (ev["business_date"] == tgt["date"]) & (ev["callerNumber"] == tgt["phone"]),
@@ -236,7 +238,7 @@ def unmatched_callbacks(calls: DataFrame, callbacks: DataFrame, config: Outreach
     before (an end event logged after local midnight, typically). Both
     lookups go through one join against a key table that holds each
     (date, phone) once as 'same day' and once, shifted a day, as 'previous
-    day'.
+    day'. It is stored first, so that a hot number's events can be split.
     """
     ev = dedupe_events(callbacks.where(is_post())).select(
         "event_id", "received_at", "callerNumber",
@@ -254,7 +256,7 @@ def unmatched_callbacks(calls: DataFrame, callbacks: DataFrame, config: Outreach
         .groupBy("business_date", "callerNumber")
         .agg(F.bool_or("same").alias("same"), F.bool_or("prev").alias("prev"))
     )
-    j = ev.join(keys, ["business_date", "callerNumber"], "left")
+    j = ev.join(stage(calls.sparkSession, keys, "call_keys"), ["business_date", "callerNumber"], "left")
     return j.where(~F.coalesce(F.col("same"), F.lit(False))).select(
         "event_id", "business_date", "received_at", "callerNumber", "is_connect",
         F.coalesce(F.col("prev"), F.lit(False)).alias("prev_day_match"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carecall.config import DEFAULT_CONFIG, OutreachConfig
 from carecall.functions.text import normalize_phone
+from carecall.operators.components import connected_components
 
 
 def phone_links(patients: DataFrame, calls: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -25,34 +26,20 @@ def phone_links(patients: DataFrame, calls: DataFrame, config: OutreachConfig =
     )
 
 
-def connected_labels(links: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def connected_labels(links: DataFrame) -> DataFrame:
     """(pid, label) with label = the smallest pid reachable through shared phones.
 
-    Min-label propagation on the bipartite pid-phone graph: each round
-    moves the smallest label across one phone (phone takes the min of its
-    pids, pid takes the min of its phones), so the number of rounds follows
-    the longest chain, and the loop stops when no label changes. Phones with
-    a single pid are dropped first, since they link nothing. Each round is
-    checkpointed to the shared checkpoint folder, which cuts the lineage and
-    lets a lost executor be recovered without replaying earlier rounds.
+    Pids and phones are the nodes of one graph. A letter before each keeps
+    them apart and orders pids first, so a component's smallest node is a
+    pid. Phones with a single pid are dropped, since they link nothing.
     """
     per_phone = links.groupBy("phone").agg(F.count(F.lit(1)).alias("n"))
-    edges = links.join(per_phone.where(F.col("n") > 1).select("phone"), "phone", "left_semi").select("pid", "phone")
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("pid").distinct().withColumn("label", F.col("pid")).checkpoint(eager=True)
-    rounds = 0
-    while True:
-        rounds += 1
-        phone_min = edges.join(labels, "pid").groupBy("phone").agg(F.min("label").alias("pl"))
-        best = edges.join(phone_min, "phone").groupBy("pid").agg(F.min("pl").alias("nl"))
-        new = labels.join(best, "pid").select(
-            "pid", F.least("label", "nl").alias("label"), (F.col("nl") < F.col("label")).alias("changed")
-        )
-        new = new.checkpoint(eager=True) if rounds % checkpoint_every == 0 else new.cache()
-        n_changed = new.where(F.col("changed")).count()
-        labels = new.select("pid", "label")
-        if n_changed == 0:
-            return labels
+    shared = links.join(per_phone.where(F.col("n") > 1).select("phone"), "phone", "left_semi")
+    edges = shared.select(F.concat(F.lit("a"), "pid").alias("a"), F.concat(F.lit("b"), "phone").alias("b"))
+    found = connected_components(links.sparkSession, edges)
+    return found.where(F.col("node").startswith("a")).select(
+        F.expr("substring(node, 2)").alias("pid"), F.expr("substring(component, 2)").alias("label")
+    )
 
 
 def household_clusters(patients: DataFrame, calls: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -75,8 +75,6 @@ def answer_propensity_model(
     )
     auc = None
     if evaluate:
-        try:
+        if scored.select("label").distinct().count() == 2:
             auc = BinaryClassificationEvaluator(rawPredictionCol="p_completed", labelCol="label").evaluate(scored)
-        except Exception:
-            auc = None
     return PropensityResult(scored.select("uuid", "p_completed"), model, auc)

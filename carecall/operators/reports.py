@@ -11,6 +11,7 @@ from carecall.functions.text import normalize_phone, site_prefix
 from carecall.functions.time import business_date, program_week_of_date
 from carecall.operators.callbacks import _BD_SQL, _IS_CONNECT_SQL, connect_events, dedupe_events
 from carecall.operators.cohorts import in_care
+from carecall.schema import SLOTS
 
 
 def phone_collisions(calls: DataFrame) -> DataFrame:
@@ -26,8 +27,8 @@ def phone_collisions(calls: DataFrame) -> DataFrame:
 def shared_phone_patients(patients: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
     """Normalised phones held by two or more patients, with how many raw spellings lead to them.
 
-    The pid list is part of the answer; the counts are aggregated first and
-    the list is built only for phones that are shared.
+    The pid list is part of the answer, so a phone's list is as long as the
+    number of patients who share it.
     """
     p = patients.where(F.col("phone").isNotNull()).select(
         "pid", F.col("phone").alias("raw"), normalize_phone("phone", config.dial_prefix).alias("phone")
@@ -180,49 +181,29 @@ def queue_status_counts(calls: DataFrame) -> DataFrame:
     )
 
 
-def duration_quantiles(calls: DataFrame, accuracy: int = 10_000, probs: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:
-    """Approximate median and 90th percentile talk time of completed calls per site and slot.
+def duration_quantiles(calls: DataFrame) -> DataFrame:
+    """Per (site, slot): completed calls, and the median and 90th percentile of their talk time.
 
-    ``percentile_approx`` keeps a bounded sketch per group and returns the
-    smallest value whose rank reaches q x n. Durations are whole seconds with
-    many ties, so that value's rank can overshoot q x n by the size of its tie
-    group while the next smaller value would be closer. A second aggregate
-    pass counts, per group, the values below and up to each candidate and
-    the largest value below it, and keeps whichever of the two is closer to
-    q x n. Both passes are partially aggregated group-bys over the rows.
+    Calls are first counted per distinct duration, so only those counts are
+    shuffled by (site, slot), never the calls. A quantile q is the duration
+    whose running count is closest to q x n, the shorter one in a tie.
     """
-    rows = calls.select(
-        "site",
-        F.explode(F.array(
-            F.struct(F.lit("morning").alias("slot"), F.col("morning_endstatus").alias("st"),
-                     F.col("morning_duration").alias("d")),
-            F.struct(F.lit("afternoon").alias("slot"), F.col("afternoon_endstatus").alias("st"),
-                     F.col("afternoon_duration").alias("d")),
-        )).alias("s"),
-    ).where(is_exactly("s.st", "Completed") & F.col("s.d").isNotNull()).select(
-        "site", "s.slot", F.col("s.d").cast("double").alias("v")
+    slots = F.array(*[
+        F.struct(F.lit(s).alias("slot"), F.col(f"{s}_endstatus").alias("status"), F.col(f"{s}_duration").alias("seconds"))
+        for s in SLOTS
+    ])
+    counts = (
+        calls.select("site", F.explode(slots).alias("s")).select("site", "s.*")
+        .where(is_exactly("status", "Completed") & F.col("seconds").isNotNull())
+        .groupBy("site", "slot", "seconds").agg(F.count(F.lit(1)).alias("calls"))
     )
-    keys = ["site", "slot"]
-    cand = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", list(probs), accuracy).alias("q")
+    group = Window.partitionBy("site", "slot")
+    running = counts.select(
+        "site", "slot", F.col("seconds").cast("double").alias("v"),
+        F.sum("calls").over(group).alias("n"), F.sum("calls").over(group.orderBy("seconds")).alias("up_to"),
     )
-    j = rows.join(cand, keys, "left")
-    aggs = []
-    for i in range(len(probs)):
-        qi = F.col("q")[i]
-        aggs += [
-            F.count_if(F.col("v") <= qi).alias(f"le{i}"),
-            F.count_if(F.col("v") < qi).alias(f"lt{i}"),
-            F.max(F.when(F.col("v") < qi, F.col("v"))).alias(f"prev{i}"),
-        ]
-    ranks = j.groupBy(*keys).agg(*aggs)
-    out = cand.join(ranks, keys)
-    picks = []
-    for i, prob in enumerate(probs):
-        target = F.col("n") * F.lit(prob)
-        keep = F.col(f"prev{i}").isNull() | (F.abs(F.col(f"le{i}") - target) <= F.abs(F.col(f"lt{i}") - target))
-        picks.append(F.when(keep, F.col("q")[i]).otherwise(F.col(f"prev{i}")))
-    return out.select("site", "slot", "n", picks[0].alias("p50"), picks[1].alias("p90"))
+    closest = lambda q: F.min_by("v", F.struct(F.abs(F.col("up_to") - F.col("n") * F.lit(q)), "v"))
+    return running.groupBy("site", "slot").agg(F.max("n").alias("n"), closest(0.5).alias("p50"), closest(0.9).alias("p90"))
 
 
 def distinct_callers_approx(callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG, rsd: float = 0.01) -> DataFrame:

@@ -9,12 +9,15 @@ partitions. A job that refuses raises before anything is written.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecall.config import DEFAULT_CONFIG, OutreachConfig, as_date
+from carecall.functions.events import is_post
+from carecall.functions.time import business_date
 from carecall.operators import cohorts, dispatch, ledger, planning
 from carecall.operators import callbacks as cb
 from carecall.operators.refresh import apply_slot_values
@@ -27,7 +30,7 @@ from carecall.plans.store import (
     table_exists,
     write_manifest,
 )
-from carecall.schema import LEDGER_SCHEMA, OUTCOME_FIELDS, QUEUE_FIELDS
+from carecall.schema import AUDIO_FIELDS, LEDGER_SCHEMA, OUTCOME_FIELDS, QUEUE_FIELDS, SLOTS
 from carecall.sources.tables import TableStore
 
 
@@ -88,13 +91,12 @@ def run_reconcile(
     """Write each covered row's queued flag and status into its slot, for the receipts' dates.
 
     Entries that match no covered row are reported (written to
-    ``report_path``/unapplied_entries when given), never applied.
+    ``report_path``/unapplied_entries when given), never applied. Only the
+    receipts' dates of the ledger are read.
     """
-    calls = read_ledger(spark, ledger_path)
+    calls = read_ledger(spark, ledger_path).where(F.col("date").isin(*dates_in(receipts)))
     queue = dispatch.reconcile_dispatch(calls, receipts)
-    days = dates_in(receipts)
-    touched = calls.where(F.col("date").isin(*days))
-    updated = apply_slot_values(touched, queue, QUEUE_FIELDS)
+    updated = apply_slot_values(calls, queue, QUEUE_FIELDS)
     n = queue.count()
     if report_path:
         dispatch.unapplied_receipt_entries(calls, receipts).write.mode("overwrite").parquet(f"{report_path}/unapplied_entries")
@@ -140,32 +142,49 @@ def flip_to_afternoon(day_rows: DataFrame, uuids: DataFrame, expected: int) -> l
     return ledger.KeyedChange(ledger.conform_to_schema(out), n_changed, ok=n_changed == expected)
 
 
+def _ledger_of_events(spark: SparkSession, ledger_path: str, callbacks: DataFrame, config: OutreachConfig) -> DataFrame:
+    """The ledger rows of the business dates on which posted callbacks arrived."""
+    arrived = callbacks.where(is_post()).select(business_date("received_at", config.business_offset_seconds).alias("date"))
+    return read_ledger(spark, ledger_path).where(F.col("date").isin(*dates_in(arrived)))
+
+
 def run_record_outcomes(
-    spark: SparkSession, ledger_path: str, callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG
+    spark: SparkSession, ledger_path: str, callbacks: DataFrame, report_path: str,
+    config: OutreachConfig = DEFAULT_CONFIG,
 ) -> RunReport:
-    """Write the latest end event per (uuid, slot) into the ledger for the callbacks' business dates."""
-    calls = read_ledger(spark, ledger_path)
-    outcome = stage(spark, cb.record_outcome(calls, callbacks, config), "record_outcome")
-    days = dates_in(outcome.join(calls.select("uuid", "date"), "uuid"))
-    updated = apply_slot_values(calls.where(F.col("date").isin(*days)), outcome, OUTCOME_FIELDS)
-    replace_partitions(spark, updated, ledger_path)
+    """Write the latest end event per (uuid, slot) into the ledger for the callbacks' business dates.
+
+    A slot whose stored outcome ended later keeps it, so parts of the log may
+    be applied in any order. End events that change no row are written to
+    ``report_path``/unapplied_events with the reason: no_row or bad_duration.
+    """
+    calls = _ledger_of_events(spark, ledger_path, callbacks, config)
+    stored = calls.select("uuid", F.explode(F.array(*[
+        F.struct(F.lit(s).alias("slot"), F.col(f"{s}_endtime").alias("stored_end")) for s in SLOTS
+    ])).alias("s")).select("uuid", "s.*").where("stored_end is not null")
+    found = cb.record_outcome(calls, callbacks, config).join(stored, ["uuid", "slot"], "left")
+    outcome = stage(spark, found.where("stored_end is null or endtime >= stored_end").drop("stored_end"), "record_outcome")
+    unapplied = cb.unapplied_end_events(calls, callbacks, config)
+    unapplied.write.mode("overwrite").parquet(f"{report_path}/unapplied_events")
+    days = dates_in(outcome.select(business_date("endtime", config.business_offset_seconds).alias("date")))
+    if days:
+        updated = apply_slot_values(calls.where(F.col("date").isin(*days)), outcome, OUTCOME_FIELDS)
+        replace_partitions(spark, updated, ledger_path)
     return RunReport("record_outcome", outcome.count())
 
 
-def append_existing(spark: SparkSession, batch: DataFrame, path: str, dry_run: bool = False) -> DataFrame:
+def append_existing(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     """Append a batch to an existing table (no key check) and return one row with n_appended.
 
     Fails when the target does not exist; an empty batch writes nothing.
     """
     if not table_exists(spark, path):
         raise FileNotFoundError(f"target table {path} does not exist")
-    counted = batch.agg(F.count(F.lit(1)).cast("long").alias("n_appended"))
-    if not dry_run:
-        staged = stage(spark, ledger.conform_to_schema(batch), "append_existing")
-        if staged.limit(1).count():
-            append_partitioned(staged, path)
-        return spark.createDataFrame([(staged.count(),)], "n_appended bigint")
-    return counted
+    staged = stage(spark, ledger.conform_to_schema(batch), "append_existing")
+    n = staged.count()
+    if n:
+        append_partitioned(staged, path)
+    return spark.createDataFrame([(n,)], "n_appended bigint")
 
 
 def store_insert_if_absent(spark: SparkSession, ledger_path: str, batch: DataFrame) -> RunReport:
@@ -210,13 +229,23 @@ def store_delete_by_key(spark: SparkSession, ledger_path: str, uuids: DataFrame)
     return RunReport("delete_by_key", audit.count()), audit
 
 
+def _date_folders(df: DataFrame) -> set[str]:
+    return {m for file in df.inputFiles() for m in re.findall(r"/date=([^/]+)/", file)}
+
+
 def store_drop_column(spark: SparkSession, path: str, name: str = "note") -> RunReport:
-    """Rewrite a stored table without a column (staged first, since it reads what it replaces)."""
+    """Rewrite a stored table without a column (staged first, since it reads what it replaces).
+
+    Dates that have lost all their rows are rewritten as well: their empty
+    files would still declare the column.
+    """
     df = spark.read.parquet(path)
     if name not in df.columns:
         return RunReport("drop_column", 0, True, {"reason": "no such column"})
     staged = stage(spark, ledger.drop_column(df, name), "drop_column", partition_by=("date",))
-    staged.write.mode("overwrite").partitionBy("date").parquet(path)
+    emptied = _date_folders(df) - _date_folders(staged)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+    empty_partitions(spark, staged, path, "date", sorted(emptied))
     return RunReport("drop_column", 1)
 
 
@@ -255,14 +284,14 @@ def run_ledger_refresh(spark: SparkSession, tables: str, ledger_path: str,
 
 def run_record_audio(spark: SparkSession, ledger_path: str, callbacks: DataFrame, catalog: DataFrame,
                      config: OutreachConfig = DEFAULT_CONFIG) -> RunReport:
-    """Write the chosen message name and whether it existed into each row's slot."""
-    from carecall.schema import AUDIO_FIELDS
+    """Write the chosen message name and whether it existed into each row's slot.
 
-    calls = read_ledger(spark, ledger_path)
+    The ledger keeps no time for a message, so ``callbacks`` must hold all
+    events of every business date it touches.
+    """
+    calls = _ledger_of_events(spark, ledger_path, callbacks, config)
     audio = stage(spark, cb.record_audio(callbacks, calls, catalog, config), "record_audio")
-    days = dates_in(audio.join(calls.select("uuid", "date"), "uuid"))
-    updated = apply_slot_values(calls.where(F.col("date").isin(*days)), audio, AUDIO_FIELDS)
-    replace_partitions(spark, updated, ledger_path)
+    replace_partitions(spark, apply_slot_values(calls, audio, AUDIO_FIELDS), ledger_path)
     return RunReport("record_audio", audio.count())
 
 

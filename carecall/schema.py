@@ -58,7 +58,6 @@ SLOTS = ("morning", "afternoon")
 QUEUE_FIELDS = ("at_queued", "at_queue_status")
 AUDIO_FIELDS = ("audio_file_name", "audio_file_existed")
 OUTCOME_FIELDS = ("answer", "endstatus", "duration", "endtime")
-SLOT_FIELDS = QUEUE_FIELDS + AUDIO_FIELDS + OUTCOME_FIELDS
 
 # The webhook log as received: the provider's form fields plus arrival order.
 CALLBACK_SCHEMA = T.StructType(
@@ -150,7 +149,3 @@ TABLE_SCHEMAS = {
     "audio_listing": AUDIO_LISTING_SCHEMA,
     "column_dictionary": DICTIONARY_SCHEMA,
 }
-
-
-def slot_column(slot: str, field: str) -> str:
-    return f"{slot}_{field}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carecall.schema import TABLE_SCHEMAS
@@ -37,14 +38,20 @@ class TableStore:
         return reader.parquet(self.path(name))
 
     def read_checked(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read a table and fail unless its files carry exactly the declared columns and types.
+        """Read a table and fail unless every file carries exactly the declared columns and types.
 
-        Only the Parquet footers are read for the check.
+        The merged schema of all files shows surplus columns and other types. A column that some file lacks
+        reads as null there, so the files in which a column has no value at all are counted out in one pass
+        over the table, and only their own schemas are looked at one by one.
         """
         schema = schema or TABLE_SCHEMAS[name]
-        found = self.spark.read.parquet(self.path(name)).schema
-        check_schema(found, schema, name)
-        return self.read(name, schema)
+        merged = self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
+        check_schema(merged.schema, schema, name)
+        table = self.read(name, schema)
+        filled = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in schema.names])
+        for row in filled.where(F.least(*schema.names) == 0).select("file").toLocalIterator():
+            check_schema(self.spark.read.parquet(row["file"]).schema, schema, row["file"])
+        return table
 
     def register_views(self, names: list[str]) -> None:
         """Register tables as temporary views under their own names, for SQL."""

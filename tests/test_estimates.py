@@ -73,6 +73,15 @@ def test_household_chain_needs_several_rounds(spark):
     assert got == {"P1": ("P1", 4), "P2": ("P1", 4), "P3": ("P1", 4), "P4": ("P1", 4), "P5": ("P5", 1)}
 
 
+def test_a_long_chain_of_shared_phones_is_one_household(spark):
+    patients = spark.range(65).select(F.format_string("P%02d", "id").alias("pid"), F.lit(None).cast("string").alias("phone"))
+    calls = spark.range(64).select(
+        F.explode(F.array("id", F.col("id") + 1)).alias("at"), F.format_string("+9%02d", "id").alias("phone")
+    ).select(F.format_string("P%02d", "at").alias("pid"), "phone")
+    got = households.household_clusters(patients, calls).select("cluster_id", "cluster_size").distinct().collect()
+    assert [tuple(r) for r in got] == [("P00", 65)]
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_duration_quantiles_within_rank_tolerance(spark, folders, folder_name):
     calls = TableStore(spark, folders[folder_name]).read("calls")

@@ -267,6 +267,50 @@ def test_keyed_tables(spark):
     assert ledger.delete_by_key(base, keys.limit(0)).count() == 2
 
 
+def test_dictionary_checks_nulls_and_only_a_stated_key(spark):
+    declared = spark.createDataFrame(
+        [("calls", 1, "uuid", "uuid", True), ("calls", 2, "pid", "text", True)],
+        "table_name string, position int, db_name string, dtype string, not_null boolean",
+    )
+    twice = _keyed(spark, [("a", "P1", 1), ("a", "P2", 2)])
+    assert sorted(map(tuple, ledger.conform_to_dictionary(twice, declared).collect())) == [("a", "P1"), ("a", "P2")]
+    with pytest.raises(ConstraintViolation):
+        ledger.conform_to_dictionary(twice, declared, key="uuid")
+    with pytest.raises(ConstraintViolation) as err:
+        ledger.conform_to_dictionary(_keyed(spark, [("a", None, 1), ("b", "P2", 2)]), declared)
+    assert [r["uuid"] for r in spark.read.parquet(err.value.report).collect()] == ["a"]
+
+
+def test_a_hot_numbers_events_are_split_over_tasks(spark):
+    calls = spark.range(400).select(
+        F.lit(dt.date(2024, 3, 18)).alias("date"), F.concat(F.lit("+"), "id").alias("phone"), F.lit(True).alias("actual_call"),
+        *[F.col("id").cast("string").alias(c) for c in cb.ROW_FIELDS],
+    )
+    number = F.when(F.col("id") % 10 < 7, F.lit("+1")).otherwise(F.concat(F.lit("+"), F.col("id") % 400))
+    events = spark.range(0, 200_000, 1, 8).select(
+        F.col("id").alias("event_id"), F.timestamp_seconds(F.lit(1_710_750_000) + F.col("id") % 3600).alias("received_at"),
+        F.lit("POST").alias("method"), F.lit("1").alias("isActive"), F.lit("outbound").alias("direction"),
+        number.alias("callerNumber"), F.lit(None).cast("string").alias("callSessionState"),
+        F.lit(None).cast("string").alias("durationInSeconds"), F.lit(None).cast("string").alias("sessionId"),
+    )
+    names = spark.createDataFrame([], "name string")
+    low = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k", "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in low}
+    for k, v in low.items():
+        spark.conf.set(k, v)
+    try:
+        for found in (cb.connect_decisions(events, calls, names), cb.unmatched_callbacks(calls, events)):
+            found.collect()
+            assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_flip_guard(spark):
     from carecall.plans.runs import flip_to_afternoon
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from carecall.operators import dispatch, ledger
 from carecall.operators.ledger import ConstraintViolation
-from carecall.plans import runs
+from carecall.operators.refresh import apply_slot_values
+from carecall.plans import jobs, runs
+from carecall.schema import CALLBACK_SCHEMA, LEDGER_SCHEMA, OUTCOME_FIELDS
 from carecall.sources.tables import TableStore
 from tests.compare import assert_same, rows_of_spark
 
@@ -28,8 +30,6 @@ def ledger_copy(spark, folders, scratch):
 
 def _clean_plan_date(spark, tables):
     """A run date whose plan has no null required column (searched over the quarter)."""
-    from carecall.plans import jobs
-
     for k in range(0, 90):
         d = dt.date(2024, 1, 2) + dt.timedelta(days=k)
         plan = ledger.conform_to_schema(jobs.morning_plan(spark, tables, d))
@@ -52,7 +52,9 @@ def test_morning_run_refuses_null_required_column(spark, folders, scratch, ledge
     manifest = os.path.join(scratch, f"manifest-{uuid.uuid4().hex}")
     with pytest.raises(ConstraintViolation) as err:
         runs.run_morning(spark, tables, ledger_copy, manifest, AS_OF)
-    assert err.value.rows
+    plan = ledger.conform_to_schema(jobs.morning_plan(spark, tables, AS_OF))
+    refused = spark.read.parquet(err.value.report)
+    assert refused.count() == ledger.violating_rows(plan).count() > 0
     assert runs.read_ledger(spark, ledger_copy).count() == n_before
     assert not os.path.exists(manifest)
 
@@ -197,3 +199,65 @@ def test_propensity_run_reports_auc(spark, folders, scratch):
     rep = runs.run_propensity_model(spark, folders["sf0.01"], os.path.join(scratch, f"m-{uuid.uuid4().hex}"),
                                     os.path.join(scratch, f"s-{uuid.uuid4().hex}"))
     assert rep.n_rows > 0 and rep.details["auc"] >= 0.55
+
+
+def test_every_refused_row_is_reported(spark, ledger_copy):
+    day = runs.read_ledger(spark, ledger_copy).limit(30).withColumn("site", F.lit(None).cast("string")).checkpoint()
+    with pytest.raises(ConstraintViolation) as err:
+        ledger.require_valid(day)
+    assert spark.read.parquet(err.value.report).count() == day.count() == 30
+    repeated = day.unionByName(day).select("uuid", F.lit("x").alias("note"))
+    with pytest.raises(ConstraintViolation) as err:
+        ledger.update_by_key(day, repeated)
+    assert spark.read.parquet(err.value.report).count() == 30
+
+
+def test_dropped_column_is_gone_after_the_first_date_was_emptied(spark, ledger_copy):
+    calls = runs.read_ledger(spark, ledger_copy)
+    first = calls.agg(F.min("date")).first()[0]
+    runs.store_delete_by_key(spark, ledger_copy, calls.where(F.col("date") == F.lit(first)).select("uuid"))
+    n = runs.read_ledger(spark, ledger_copy).count()
+    runs.store_drop_column(spark, ledger_copy, "note")
+    left = spark.read.option("mergeSchema", "true").parquet(ledger_copy)
+    assert "note" not in left.columns and left.count() == n
+
+
+def _one_call(spark, path):
+    """A made-up ledger with one call."""
+    row = dict.fromkeys(LEDGER_SCHEMA.names) | {
+        "uuid": "u1", "pid": "p1", "date": dt.date(2024, 3, 18), "call_type": "wk1", "site": "s", "language": "l",
+        "actual_call": True, "morning_answer": False, "phone": "+2341", "curr_call": "morning", "phone_type": "own",
+    }
+    spark.createDataFrame([tuple(row.values())], LEDGER_SCHEMA).write.partitionBy("date").parquet(path)
+
+
+def _ended(event_id, hour, state, number="+2341", seconds="5"):
+    return (event_id, dt.datetime(2024, 3, 18, hour), "POST", "0", "outbound", number, state, seconds, f"s{event_id}")
+
+
+def test_an_older_part_of_the_log_changes_nothing_newer(spark, scratch):
+    path, report = (os.path.join(scratch, f"{name}-{uuid.uuid4().hex}") for name in ("one", "report"))
+    _one_call(spark, path)
+    late = spark.createDataFrame([_ended(2, 10, "Completed")], CALLBACK_SCHEMA)
+    early = spark.createDataFrame(
+        [_ended(1, 9, "NotAnswered"), _ended(3, 9, "Completed", number="+2349"), _ended(4, 9, "Completed", seconds="soon")],
+        CALLBACK_SCHEMA,
+    )
+    runs.run_record_outcomes(spark, path, late, report)
+    runs.run_record_outcomes(spark, path, early, report)
+    row = runs.read_ledger(spark, path).first()
+    assert (row["morning_endstatus"], row["morning_endtime"]) == ("Completed", dt.datetime(2024, 3, 18, 10))
+    unapplied = spark.read.parquet(f"{report}/unapplied_events").collect()
+    assert {(r["event_id"], r["reason"]) for r in unapplied} == {(3, "no_row"), (4, "bad_duration")}
+
+
+def test_recorded_outcomes_match_operator(spark, folders, scratch, ledger_copy):
+    from carecall.operators import callbacks as cb
+
+    events = TableStore(spark, folders["sf0.001"]).read("callbacks")
+    blank = runs.read_ledger(spark, ledger_copy).withColumns({f"{s}_endtime": F.lit(None).cast("timestamp") for s in ("morning", "afternoon")})
+    path = os.path.join(scratch, f"blank-{uuid.uuid4().hex}")
+    blank.write.partitionBy("date").parquet(path)
+    want = rows_of_spark(apply_slot_values(blank, cb.record_outcome(blank, events), OUTCOME_FIELDS))
+    runs.run_record_outcomes(spark, path, events, os.path.join(scratch, f"r-{uuid.uuid4().hex}"))
+    assert_same(rows_of_spark(runs.read_ledger(spark, path)), want, "stored outcomes")

@@ -23,6 +23,17 @@ def test_callback_source_rejects_files_that_do_not_fit(spark, folders, scratch):
     assert callback_source(TableStore(spark, folders["sf0.001"])).count() == log.count()
 
 
+def test_callback_source_rejects_one_file_without_a_column(spark, folders, scratch):
+    folder = os.path.join(scratch, f"short-{uuid.uuid4().hex}")
+    log = spark.read.parquet(os.path.join(folders["sf0.001"], "callbacks.parquet")).limit(10)
+    path = os.path.join(folder, "callbacks.parquet")
+    log.withColumn("callerNumber", F.lit(None).cast("string")).write.parquet(path)
+    assert callback_source(TableStore(spark, folder)).count() == 10  # without values, but declared
+    log.drop("callerNumber").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="callerNumber"):
+        callback_source(TableStore(spark, folder))
+
+
 def test_sql_file_wins_over_text(spark, folders, scratch):
     path = os.path.join(scratch, f"q-{uuid.uuid4().hex}.sql")
     with open(path, "w") as f:
