@@ -28,6 +28,9 @@ from carecall.session import run_folder
 SEGMENT_TOKENS = 1 << 20
 #: Distinct pieces of text whose tokens a task remembers.
 KNOWN_PIECES = 1 << 20
+#: A word of Latin letters with at most three plain marks after it, and perhaps a line before it. A byte-level split
+#: pattern always cuts between these, so the word goes straight to the model and the rest is often known.
+PLAIN_PIECE = re.compile(r"(?:([^\n]*\S)\n)?([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?$]{0,3})")
 SPACE_RUN = re.compile(r" (?=\s|\Z)")
 
 
@@ -46,14 +49,38 @@ def id_code(path: str) -> str:
     return "H" if _tokenizer(path).get_vocab_size() <= 1 << 16 else "I"
 
 
+@cache
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class _Pieces(dict):
     """Token ids, as bytes, of a space and the text up to the next one."""
 
     def __init__(self, tokenizer, code: str):
-        self.tokenizer, self.code = tokenizer, code
+        self.tokenizer, self.model, self.code = tokenizer, tokenizer.model, code
+        self.marks = cache(self.word)
+
+    def word(self, word: str) -> bytes:
+        """Ids of a single word as the split pattern cuts it."""
+        letters = word.encode().decode("latin-1").translate(_byte_letters())
+        return array(self.code, [t.id for t in self.model.tokenize(letters)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        found = array(self.code, self.tokenizer.encode(" " + piece, add_special_tokens=False).ids).tobytes()
+        plain = PLAIN_PIECE.fullmatch(piece)
+        if not plain:
+            found = array(self.code, self.tokenizer.encode(" " + piece, add_special_tokens=False).ids).tobytes()
+        else:
+            before, word, marks = plain.groups()
+            if before:
+                found = self[before] + self.marks("\n") + self.word(word)
+            else:
+                found = self[word] if marks else self.word(" " + word)
+            if marks:
+                found += self.marks(marks)
         if len(self) < KNOWN_PIECES:  # frequent pieces come early
             self[piece] = found
         return found
