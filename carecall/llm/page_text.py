@@ -3,7 +3,9 @@
 Pages become trees of containers. All tree shapes of a host are matched with its most common shape, so
 that the same slot of the layout is known on every page. A slot whose text is the same on most pages of
 the host is template, as is one made of links or named as a part beside the main text; slots that vary are
-content. Where a layout has an article or main element, only slots inside it are content.
+content. Where a layout has an article or main element, only slots inside it are content, linked headlines and
+lists included. Paragraphs in a row share a slot, so a text that returns on most pages with its slot is left out
+by itself, inside an article too.
 """
 
 from __future__ import annotations
@@ -86,28 +88,39 @@ def main_text(
         "page_text",
     )
     # copies of a page count once, or their text would look like a template's
-    texts = parsed.withColumn("whole", F.xxhash64(F.transform("blocks", lambda b: b["text"]))).select(
+    whole = F.xxhash64(F.transform("blocks", lambda b: b["text"]))
+    texts = parsed.withColumn("whole", whole).select(
         "host", "shape", "whole", F.explode("blocks").alias("b")
     ).select("host", "shape", "whole", "b.node", F.xxhash64("b.text").alias("text"), F.length("b.text").alias("chars"), "b.links").distinct()
     per_text = texts.groupBy("host", "shape", "node", "text").agg(
         F.count("*").alias("n"), F.sum("chars").alias("chars"), F.sum("links").alias("links")
     )
-    per_slot = (
-        per_text.join(slots, ["host", "shape", "node"]).groupBy("host", "slot", "text")
-        .agg(F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.sum("links").alias("links"))
-        .groupBy("host", "slot").agg(F.sum("n").alias("shown"), F.max("n").alias("same"), F.sum("chars").alias("chars"), F.sum("links").alias("links"))
+    per_slot_text = per_text.join(slots, ["host", "shape", "node"]).groupBy("host", "slot", "text").agg(
+        F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.sum("links").alias("links")
+    )
+    per_slot = per_slot_text.groupBy("host", "slot").agg(
+        F.sum("n").alias("shown"), F.max("n").alias("same"), F.sum("chars").alias("chars"), F.sum("links").alias("links")
     )
     constant = (F.col("shown") >= LEAST_PAGES) & (F.col("same") > CONSTANT_SHARE * F.col("shown"))
     template = constant | (F.col("links") > LINK_SHARE * F.col("chars"))
+    layouts = parsed.select("host", "shape", whole.alias("whole")).distinct().groupBy("host", "shape").agg(F.count("*").alias("pages"))
+    places = slots.select("host", "shape", "slot").distinct().join(layouts, ["host", "shape"]).groupBy("host", "slot").agg(F.sum("pages").alias("pages"))
+    returning = (
+        per_slot_text.where(F.col("n") >= LEAST_PAGES)
+        .join(places, ["host", "slot"]).where(F.col("n") > CONSTANT_SHARE * F.col("pages"))
+        .groupBy("host", "slot").agg(F.collect_set("text").alias("returning"))
+    )
     framed = slots.groupBy("host", "shape").agg(F.max("main").alias("framed"))
     content = F.when(F.col("framed"), F.col("main")).otherwise(~F.coalesce("template", F.lit(False))) & ~F.col("beside")
     wrappers = stage(
         spark,
         slots.join(per_slot.select("host", "slot", template.alias("template")), ["host", "slot"], "left").join(framed, ["host", "shape"])
-        .where(content).groupBy(F.col("host").alias("_host"), F.xxhash64("shape").alias("_shape")).agg(F.collect_set("node").alias("content")),
+        .where(content).join(returning, ["host", "slot"], "left")
+        .groupBy(F.col("host").alias("_host"), F.xxhash64("shape").alias("_shape"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("node", F.coalesce("returning", F.expr("cast(array() as array<bigint>)"))))).alias("content")),
         "page_text",
     )
-    kept = F.transform(F.filter("blocks", lambda b: F.array_contains("content", b["node"])), lambda b: b["text"])
+    kept = F.transform(F.filter("blocks", lambda b: ~F.array_contains(F.col("content")[b["node"]], F.xxhash64(b["text"]))), lambda b: b["text"])
     return parsed.join(wrappers, (F.col("host") == F.col("_host")) & (F.xxhash64("shape") == F.col("_shape")), "left").select(
         F.col("page").alias(id_column), F.col("url").alias(url_column), F.coalesce(kept, F.array()).alias("blocks")
     ).withColumn("text", F.array_join("blocks", "\n\n"))
