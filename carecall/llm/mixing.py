@@ -4,7 +4,8 @@ Each source's documents are shuffled by a hash of their id and read as one strea
 blocks of equal length; the stream may be read ``passes`` times. The slots of the mix are the points
 of the van der Corput sequence; a point falls into one source's share of the weights, and the k-th
 slot of a source takes its k-th block. So every stretch of the mix holds the sources near their
-weights, and a rerun gives the same mix.
+weights, and a rerun gives the same mix. Each source is read to its target exactly: its last block is cut
+there, and blocks that no point fell to follow at the end.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def source_targets(
 
 
 def _schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
-    """(source, block, slot): which source each slot takes, and which of its blocks."""
+    """(source, block, slot): which source each slot takes, and which of its blocks; ``wanted`` blocks of each."""
     ahead = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     whole = F.sum("target").over(Window.partitionBy())
     low = F.coalesce(F.sum("target").over(ahead), F.lit(0.0)) / whole
@@ -67,7 +68,14 @@ def _schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
         .select("slot", "source", F.floor(F.col("slot") / 65536).alias("stretch"), F.lit(1).alias("one")),
         "mixing",
     )
-    return running_start(taken, "source", "stretch", ["slot"], "one", "block").select("source", "block", "slot")
+    met = taken.groupBy(F.col("source").alias("_source")).agg(F.count("*").alias("met"))
+    known = targets.select("source", "wanted").join(met, F.col("source").eqNullSafe(F.col("_source")), "left")
+    late = known.withColumn("met", F.coalesce("met", F.lit(0))).where("met < wanted").select(
+        "source", F.explode(F.sequence("met", F.col("wanted") - 1)).alias("block")
+    )
+    late = late.withColumn("slot", slots - 1 + F.row_number().over(Window.orderBy("block", F.col("source").asc_nulls_last())))
+    placed = running_start(taken, "source", "stretch", ["slot"], "one", "block").select("source", "block", "slot")
+    return placed.unionByName(late)
 
 
 def mix_sources(
@@ -104,16 +112,17 @@ def mix_sources(
     shuffled = shuffled.withColumn("range", F.floor((F.col("luck") / 2.0**64 + 0.5) * ranges))
     shuffled = running_start(shuffled, "source", "range", ["luck", "row"], "size", "start")
     known = targets.select(F.col("source").alias("_source"), "source_size", "target")
+    end = F.ceil(F.round("target", 3))
     same = F.col("source").eqNullSafe(F.col("_source"))
     again = shuffled.join(known, same).select(
         "row", "source", "size", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))).alias("pass"),
-        (F.col("start") + F.col("pass") * F.col("source_size")).alias("start"),
+        (F.col("start") + F.col("pass") * F.col("source_size")).alias("start"), end.alias("end"),
     )
-    cut = again.select(
-        "*", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))).alias("at")
+    cut = again.where("start < end").select(
+        "*", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.least(F.col("start") + F.col("size"), "end") - 1) / block))).alias("at")
     )
-    plan = _schedule(spark, targets, -(-int(words * volume) // block)).withColumnRenamed("source", "_source")
-    overlap = F.least(F.col("start") + F.col("size"), (F.col("at") + 1) * block) - F.greatest(F.col("start"), F.col("at") * block)
+    plan = _schedule(spark, targets.withColumn("wanted", F.ceil(end / block)), -(-int(words * volume) // block)).withColumnRenamed("source", "_source")
+    overlap = F.least(F.col("start") + F.col("size"), (F.col("at") + 1) * block, "end") - F.greatest(F.col("start"), F.col("at") * block)
     pieces = cut.join(plan, same & (F.col("at") == F.col("block"))).select("row", "pass", "slot", overlap.alias("words"))
     return sizes.join(known, same).drop("_source"), pieces
 
