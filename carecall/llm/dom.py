@@ -11,12 +11,14 @@ NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)
 #: Elements that run along in a line of text; all others begin and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr "
+    "math semantics maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover annotation annotation-xml".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not text for readers; the first row ends only at its own end tag.
 RAW = frozenset("script style title textarea xmp iframe noembed noframes".split())
-UNSEEN = RAW | frozenset("head noscript template svg canvas object video audio select button math".split())
+UNSEEN = RAW | frozenset("head noscript template svg canvas object video audio select button".split())
 #: An element that a new one of the same kind ends.
 ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 PAGE_PARTS = frozenset("nav header footer aside form menu dialog".split())
@@ -32,23 +34,26 @@ Shape = tuple[str, tuple["Shape", ...]]
 
 
 class Node:
-    __slots__ = ("label", "tag", "children", "blocks")
+    __slots__ = ("label", "tag", "children", "blocks", "named")
 
     def __init__(self, tag: str, label: str):
         self.tag, self.label = tag, label
         self.children: list[Node] = []
         self.blocks: list[tuple[int, str, int]] = []
+        self.named = False  # marked by its names alone
 
 
 def parse(html: str) -> tuple[Node, list[tuple[Node, str, int]]]:
     """The tree, and its text blocks in page order: container, text, characters inside links.
 
     A container is marked with ``!`` when its tag or names say that it stands beside the main text; a header
-    inside an article belongs to the article.
+    inside an article belongs to the article. Names never mark an article or main element, nor what holds the only
+    ones of a page. Formulas are text, without the source that may come with them.
     """
     root = Node("", "")
     stack, blocks = [root], []
     parts: list[str] = []
+    mains: list[list[Node]] = []  # the outermost article and main elements, each with the marked elements around it
     linked = links = skip = at = 0
 
     def flush() -> None:
@@ -78,6 +83,9 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str, int]]]:
                 links = 0 if closing else 1
             elif tag == "br":
                 parts.append(" ")
+            elif tag.startswith("annotation") and not closing:
+                end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
+                at = end.end() if end else at
             continue
         flush()
         if closing:
@@ -94,8 +102,12 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str, int]]]:
             continue
         names = sorted({w for m in NAMES.finditer(found[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w})
         inside = any(n.tag in MAIN for n in stack)
-        beside = tag in PAGE_PARTS and not (inside and tag == "header") or any(w in PART_WORDS for w in names) and tag not in {"html", "body"}
-        node = Node(tag, ".".join([tag, *names]) + "!" * beside)
+        part = tag in PAGE_PARTS and not (inside and tag == "header")
+        named = any(w in PART_WORDS and not (inside and w == "header") for w in names) and tag not in {"html", "body"} | MAIN
+        node = Node(tag, ".".join([tag, *names]) + "!" * (part or named))
+        node.named = named and not part
+        if tag in MAIN and not inside:
+            mains.append([n for n in stack if n.label.endswith("!")])
         stack[-1].children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}[\s/>]", re.I).search(html, at)
@@ -104,6 +116,9 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str, int]]]:
         stack.append(node)
         skip += tag in UNSEEN
     flush()
+    if all(mains):
+        for node in {id(n): n for around in mains for n in around if n.named}.values():
+            node.label = node.label.rstrip("!")
     return root, blocks
 
 
