@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecall.llm import exact_copies, mixing, near_text, near_vectors, page_text, repeats, token_files, toxicity, word_bpe
+from carecall.llm import (
+    exact_copies, filter_audit, line_copies, mixing, near_text, near_vectors, page_text, repeats, source_divergence, token_files, toxicity, word_bpe,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +68,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.95 or more."""
     return near_vectors.near_vectors(spark, spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without long lines that stand in five documents or more."""
+    return line_copies.line_digests(spark, _documents(spark, folder))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in every order, for each language."""
+    return filter_audit.filter_audit(spark, _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence.source_divergence(spark, _documents(spark, folder))
