@@ -15,6 +15,8 @@ from dataclasses import dataclass
 class OutreachConfig:
     # Country dialling prefix put in front of a raw phone once its leading zeros are removed.
     dial_prefix: str = "+234"
+    # Digits of a valid number after the prefix.
+    phone_digits: int = 10
     # The programme's business day is local time at UTC+01:00.
     business_offset_seconds: int = 3600
     # Instant of the afternoon retry run, as an hour of the business date in UTC.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carecall.config import DEFAULT_CONFIG
+from carecall.config import DEFAULT_CONFIG, OutreachConfig
 
 
 def site_prefix(site: Column | str) -> Column:
@@ -24,6 +24,19 @@ def normalize_phone(phone: Column | str, prefix: str = DEFAULT_CONFIG.dial_prefi
     return F.concat(F.lit(prefix), F.regexp_replace(c, r"^0+", ""))
 
 
+def repair_phone(phone: Column | str, config: OutreachConfig = DEFAULT_CONFIG) -> Column:
+    """The valid number that a phone as typed most likely means, or null.
+
+    White space, punctuation, leading zeros and a country code typed with the number do not matter.
+    """
+    c = F.col(phone) if isinstance(phone, str) else phone
+    country = config.dial_prefix.lstrip("+")
+    digits = F.regexp_replace(F.regexp_replace(c, "[^0-9]", ""), "^0+", "")
+    has_country = (F.length(digits) > config.phone_digits) & digits.startswith(country)
+    digits = F.when(has_country, F.regexp_replace(digits, f"^{country}0*", "")).otherwise(digits)
+    return F.when(F.length(digits) == config.phone_digits, F.concat(F.lit(config.dial_prefix), digits))
+
+
 def char_positions(text: Column | str, ch: str) -> Column:
     """Zero-based character (code point) positions of ``ch`` in ``text``, ascending.
 

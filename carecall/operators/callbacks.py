@@ -14,7 +14,7 @@ wins, which ``max_by`` picks in one partially aggregated pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecall.config import DEFAULT_CONFIG, OutreachConfig
@@ -29,7 +29,6 @@ from carecall.functions.events import (
 )
 from carecall.functions.messages import message_name
 from carecall.functions.time import business_date, flip_instant
-from carecall.plans.store import stage
 from carecall.sources.audio import known_messages
 
 ROW_FIELDS = ["uuid", "phone_type", "language", "site", "call_type", "curr_call"]
@@ -68,14 +67,37 @@ def actual_targets(calls: DataFrame) -> DataFrame:
     )
 
 
+def day_and_number(day: str, number: str) -> F.Column:
+    """One key for a date and a number, null if either is.
+
+    A lookup grouped by date and number is dealt anew when it is joined on this key, straight from a shuffle. Only then
+    can adaptive execution split a hot number's events over several tasks.
+    """
+    return F.concat(F.unix_date(day).cast("string"), F.lit(" "), F.col(number))
+
+
 def connect_events(callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
     """POSTed connect events, one per event_id, with their business date."""
     return dedupe_events(callbacks.where(is_post() & is_connect())).select(
-        "event_id", "received_at", "direction", "callerNumber",
+        "event_id", "received_at", "direction", "callerNumber", "sessionId",
         business_date("received_at", config.business_offset_seconds).alias("business_date"),
     )
 
 
+def accepted_rows(callbacks: DataFrame, calls: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every connect event with its action and reason and, as ``first``, the ledger row its number finds that day."""
+    ev = connect_events(callbacks, config)
+    tgt = actual_targets(calls).select(day_and_number("date", "phone").alias("day_number"), "n_actual", "first")
+    j = ev.withColumn("day_number", day_and_number("business_date", "callerNumber")).join(tgt, "day_number", "left")
+    n = F.coalesce(F.col("n_actual"), F.lit(0))
+    reason = (
+        F.when(is_exactly("direction", "inbound"), F.lit("inbound"))
+        .when(n == 0, F.lit("no_row"))
+        .when(n > 1, F.lit("ambiguous"))
+    )
+    return j.withColumn("reason", reason).withColumn("action", F.when(F.col("reason").isNull(), "play").otherwise("reject"))
+
+
 def connect_matches(
     callbacks: DataFrame,
     calls: DataFrame,
@@ -84,28 +106,11 @@ def connect_matches(
 ) -> DataFrame:
     """Every connect event with its decision and, when played, the ledger row it matched.
 
-    The ledger's side of the lookup on (business date, number) is stored
-    before the join: adaptive execution splits a hot number's events over
-    several tasks only if the other side can be read again, which it cannot
-    for an aggregate in the same plan. The catalogue side is cut to the
-    names the rule can build, a proven bound, and broadcast.
+    The catalogue side is cut to the names the rule can build, a proven
+    bound, and broadcast.
     """
-    ev = connect_events(callbacks, config)
-    tgt = stage(calls.sparkSession, actual_targets(calls), "call_targets")
-    j = ev.join(
-        tgt,
-        (ev["business_date"] == tgt["date"]) & (ev["callerNumber"] == tgt["phone"]),
-        "left",
-    ).drop("date", "phone")
-    n = F.coalesce(F.col("n_actual"), F.lit(0))
-    action_reason = (
-        F.when(is_exactly("direction", "inbound"), F.struct(F.lit("reject").alias("a"), F.lit("inbound").alias("r")))
-        .when(n == 0, F.struct(F.lit("reject").alias("a"), F.lit("no_row").alias("r")))
-        .when(n > 1, F.struct(F.lit("reject").alias("a"), F.lit("ambiguous").alias("r")))
-        .otherwise(F.struct(F.lit("play").alias("a"), F.lit(None).cast("string").alias("r")))
-    )
-    j = j.withColumn("ar", action_reason)
-    play = F.col("ar.a") == "play"
+    j = accepted_rows(callbacks, calls, config)
+    play = F.col("action") == "play"
     name = message_name("first.phone_type", "first.language", "first.site", "first.call_type", config)
     j = j.withColumn("name", F.when(play, name))
     names = F.broadcast(known_messages(catalog, config).withColumn("listed", F.lit(True)))
@@ -114,8 +119,7 @@ def connect_matches(
     played = F.when(play, F.when(existed, F.col("name")).otherwise(F.lit(config.fallback_message)))
     return j.select(
         "event_id", "business_date", "received_at", "callerNumber",
-        F.col("ar.a").alias("action"), F.col("ar.r").alias("reason"),
-        "name", existed.alias("existed"), played.alias("played"),
+        "action", "reason", "name", existed.alias("existed"), played.alias("played"),
         F.when(play, F.col("first.uuid")).alias("uuid"),
         F.when(play, F.col("first.curr_call")).alias("curr_call"),
     )
@@ -137,6 +141,11 @@ def _slot(after_flip, curr_call) -> F.Column:
     return F.when(after_flip & is_exactly(curr_call, "afternoon"), F.lit("afternoon")).otherwise(F.lit("morning"))
 
 
+def connect_slot(curr_call: F.Column, config: OutreachConfig = DEFAULT_CONFIG) -> F.Column:
+    """The slot a connect event falls in, for a row with this ``curr_call``."""
+    return _slot(F.col("received_at") >= flip_instant("business_date", config.flip_hour_utc), curr_call)
+
+
 def record_audio(
     callbacks: DataFrame,
     calls: DataFrame,
@@ -147,9 +156,12 @@ def record_audio(
 
     The constructed name is recorded even when the fallback was played.
     """
-    m = connect_matches(callbacks, calls, catalog, config).where(F.col("action") == "play")
-    after = F.col("received_at") >= flip_instant("business_date", config.flip_hour_utc)
-    m = m.withColumn("slot", _slot(after, F.col("curr_call")))
+    return latest_messages(connect_matches(callbacks, calls, catalog, config), config)
+
+
+def latest_messages(matches: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per (uuid, slot) the message of the latest accepted connect event among ``connect_matches``' rows."""
+    m = matches.where(F.col("action") == "play").withColumn("slot", connect_slot(F.col("curr_call"), config))
     return (
         m.groupBy("uuid", "slot")
         .agg(
@@ -170,7 +182,7 @@ def end_events(callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) ->
     """
     d = business_date("received_at", config.business_offset_seconds)
     return callbacks.where(is_post() & ~is_connect()).select(
-        "event_id", "received_at", "callerNumber", "callSessionState",
+        "event_id", "received_at", "callerNumber", "callSessionState", "durationInSeconds", "sessionId",
         d.alias("business_date"),
         (F.col("received_at") >= flip_instant(d, config.flip_hour_utc)).alias("after_flip"),
         parse_duration().alias("duration"),
@@ -178,7 +190,8 @@ def end_events(callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) ->
     )
 
 
-def _outcome_struct() -> F.Column:
+def outcome_values() -> F.Column:
+    """What an end event writes into its slot, and its id."""
     return F.struct(
         call_answered("callSessionState").alias("answer"),
         F.col("callSessionState").alias("endstatus"),
@@ -200,7 +213,7 @@ def record_outcome(calls: DataFrame, callbacks: DataFrame, config: OutreachConfi
     """
     ends = end_events(callbacks, config).where(F.col("duration_ok") & F.col("callerNumber").isNotNull())
     per_half = ends.groupBy("business_date", "callerNumber", "after_flip").agg(
-        F.max_by(_outcome_struct(), F.struct("received_at", "event_id")).alias("w")
+        F.max_by(outcome_values(), F.struct("received_at", "event_id")).alias("w")
     )
     rows = calls.where(F.col("actual_call")).select("uuid", "date", "phone")
     # The same per-(date, phone) aggregate as the connect lookup, so a plan using both reuses it.
@@ -217,17 +230,48 @@ def record_outcome(calls: DataFrame, callbacks: DataFrame, config: OutreachConfi
     )
 
 
-def unapplied_end_events(calls: DataFrame, callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
-    """End events that change no ledger row: reason 'bad_duration' or 'no_row', one per event_id."""
-    ends = dedupe_events(end_events(callbacks, config))
-    keys = calls.where(F.col("actual_call")).select(
-        F.col("date").alias("business_date"), F.col("phone").alias("callerNumber")
-    ).distinct()
-    no_row = ends.where(F.col("duration_ok")).join(keys, ["business_date", "callerNumber"], "left_anti")
-    bad = ends.where(~F.col("duration_ok"))
-    cols = ["event_id", "business_date", "received_at", "callerNumber", "callSessionState"]
-    return bad.select(*cols, F.lit("bad_duration").alias("reason")).unionByName(
-        no_row.select(*cols, F.lit("no_row").alias("reason"))
+def unapplied_outcomes(calls: DataFrame, callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
+    """End events that change no ledger row, one per event_id, with the reason.
+
+    'no_row': no actual call of the event's business date has its number. Otherwise 'bad_duration': its duration is
+    present but not a decimal number.
+    """
+    keys = calls.where(F.col("actual_call")).select("date", "phone").distinct()
+    keys = keys.select(day_and_number("date", "phone").alias("day_number"), F.lit(True).alias("found"))
+    ends = dedupe_events(end_events(callbacks, config)).withColumn("day_number", day_and_number("business_date", "callerNumber"))
+    ends = ends.join(keys, "day_number", "left")
+    reason = F.when(F.col("found").isNull(), F.lit("no_row")).when(~F.col("duration_ok"), F.lit("bad_duration"))
+    return ends.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "event_id", "business_date", "received_at", "callerNumber", "callSessionState", "durationInSeconds", "sessionId", "reason"
+    )
+
+
+def recovered_outcomes(calls: DataFrame, callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per (uuid, slot) that no end event reached: the result of a call whose end matched no row, found by its session.
+
+    An end event that came after midnight, or with no usable number, belongs to the row that the latest accepted connect
+    event of its session matched, in the slot of that connect event. A slot that ``record_outcome`` fills is never
+    given here. Only the sessions of lost events are looked up. One window runs over each session, which is a single
+    phone call with a handful of events.
+    """
+    lost = unapplied_outcomes(calls, callbacks, config).where((F.col("reason") == "no_row") & duration_ok()).select(
+        "sessionId", "received_at", "event_id", F.lit(1).alias("is_end"),
+        F.col("callSessionState"), parse_duration().alias("duration"),
+    ).where(F.col("sessionId").isNotNull())
+    sessions = callbacks.join(lost.select("sessionId").distinct(), "sessionId", "left_semi")
+    connects = accepted_rows(sessions, calls, config).where(F.col("action") == "play").select(
+        "sessionId", "received_at", "event_id", F.lit(0).alias("is_end"),
+        F.struct(F.col("first.uuid").alias("uuid"), connect_slot(F.col("first.curr_call"), config).alias("slot")).alias("target"),
+    )
+    so_far = Window.partitionBy("sessionId").orderBy("received_at", "is_end", "event_id").rowsBetween(Window.unboundedPreceding, 0)
+    ends = (
+        lost.unionByName(connects, allowMissingColumns=True)
+        .withColumn("target", F.last("target", ignorenulls=True).over(so_far))
+        .where((F.col("is_end") == 1) & F.col("target").isNotNull())
+    )
+    latest = ends.groupBy("target").agg(F.max_by(outcome_values(), F.struct("received_at", "event_id")).alias("w"))
+    return latest.select("target.*", "w.*").join(
+        record_outcome(calls, callbacks, config).select("uuid", "slot"), ["uuid", "slot"], "left_anti"
     )
 
 
@@ -238,7 +282,7 @@ def unmatched_callbacks(calls: DataFrame, callbacks: DataFrame, config: Outreach
     before (an end event logged after local midnight, typically). Both
     lookups go through one join against a key table that holds each
     (date, phone) once as 'same day' and once, shifted a day, as 'previous
-    day'. It is stored first, so that a hot number's events can be split.
+    day'. Its key lets a hot number's events be split (see ``day_and_number``).
     """
     ev = dedupe_events(callbacks.where(is_post())).select(
         "event_id", "received_at", "callerNumber",
@@ -256,7 +300,8 @@ def unmatched_callbacks(calls: DataFrame, callbacks: DataFrame, config: Outreach
         .groupBy("business_date", "callerNumber")
         .agg(F.bool_or("same").alias("same"), F.bool_or("prev").alias("prev"))
     )
-    j = ev.join(stage(calls.sparkSession, keys, "call_keys"), ["business_date", "callerNumber"], "left")
+    keys = keys.select(day_and_number("business_date", "callerNumber").alias("day_number"), "same", "prev")
+    j = ev.withColumn("day_number", day_and_number("business_date", "callerNumber")).join(keys, "day_number", "left")
     return j.where(~F.coalesce(F.col("same"), F.lit(False))).select(
         "event_id", "business_date", "received_at", "callerNumber", "is_connect",
         F.coalesce(F.col("prev"), F.lit(False)).alias("prev_day_match"),
@@ -443,6 +488,34 @@ SELECT c.uuid, w.slot, (w.st IS DISTINCT FROM 'NotAnswered') AS answer, w.st AS
 FROM win w JOIN calls c ON c.actual_call AND c.date = w.d AND c.phone = w.callerNumber
 """
 
+UNAPPLIED_OUTCOMES_SQL = f"""
+SELECT * FROM (
+  SELECT DISTINCT event_id, {_BD_SQL} AS business_date, received_at, callerNumber, callSessionState, durationInSeconds, sessionId,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM calls c WHERE c.actual_call AND c.phone = callerNumber AND c.date = {_BD_SQL}) THEN 'no_row'
+              WHEN NOT {_DUR_OK_SQL} THEN 'bad_duration' END AS reason
+  FROM callbacks WHERE method = 'POST' AND NOT {_IS_CONNECT_SQL}
+) WHERE reason IS NOT NULL
+"""
+
+RECOVERED_OUTCOMES_SQL = f"""
+WITH lost AS (SELECT *, {_DURATION_SQL} AS duration FROM ({UNAPPLIED_OUTCOMES_SQL}) WHERE reason = 'no_row' AND {_DUR_OK_SQL}),
+connects AS (
+  SELECT DISTINCT b.event_id, b.received_at, b.sessionId, c.uuid,
+         CASE WHEN b.received_at >= CAST(c.date AS TIMESTAMP) + INTERVAL 13 HOUR AND c.curr_call = 'afternoon' THEN 'afternoon' ELSE 'morning' END AS slot
+  FROM callbacks b JOIN calls c ON c.actual_call AND c.phone = b.callerNumber AND c.date = CAST(b.received_at + INTERVAL 1 HOUR AS DATE)
+  WHERE method = 'POST' AND {_IS_CONNECT_SQL} AND direction IS DISTINCT FROM 'inbound'
+  QUALIFY count(DISTINCT c.uuid) OVER (PARTITION BY b.event_id) = 1
+),
+found AS (
+  SELECT l.*, c.uuid, c.slot FROM lost l JOIN connects c ON c.sessionId = l.sessionId AND c.received_at <= l.received_at
+  QUALIFY row_number() OVER (PARTITION BY l.event_id ORDER BY c.received_at DESC, c.event_id DESC) = 1
+)
+SELECT uuid, slot, callSessionState IS DISTINCT FROM 'NotAnswered' AS answer, callSessionState AS endstatus, duration,
+       received_at AS endtime, event_id
+FROM found WHERE (uuid, slot) NOT IN (SELECT (uuid, slot) FROM ({RECORD_OUTCOME_SQL}))
+QUALIFY row_number() OVER (PARTITION BY uuid, slot ORDER BY received_at DESC, event_id DESC) = 1
+"""
+
 UNMATCHED_CALLBACKS_SQL = f"""
 WITH ev AS (
   SELECT DISTINCT event_id, received_at, callerNumber, {_BD_SQL} AS business_date, {_IS_CONNECT_SQL} AS is_connect

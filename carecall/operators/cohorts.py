@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from carecall.config import DEFAULT_CONFIG, OutreachConfig, as_date
 from carecall.functions.text import site_prefix
+from carecall.functions.time import program_week_of_date
 
 CANDIDATE_COLUMNS = ["pid", "phone", "langpref", "site", "call_type", "phoneowner"]
 
@@ -136,7 +137,7 @@ def daily_candidates(
     )
 
 
-def cohort_sizes_by_date(
+def candidates_by_date(
     patients: DataFrame,
     enrolments: DataFrame,
     assignments: DataFrame,
@@ -144,28 +145,38 @@ def cohort_sizes_by_date(
     last: dt.date | str,
     config: OutreachConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Rows of both cohorts for every run date from ``first`` to ``last``, counted per call type.
+    """The rows of both cohorts for every run date from ``first`` to ``last``, with the run date as ``as_of``.
 
     Instead of running the cohorts once per date, each eligible patient is
     expanded to the run dates that would select it (visit date minus each
     offset), so the whole quarter is one scan, one semi join and one
-    aggregation.
+    enrolment join.
     """
     d0, d1 = as_date(first), as_date(last)
     runs = [(-o, "reminder") for o in config.reminder_offsets] + [(-o, "absentee") for o in config.absentee_offsets]
-    p = patients.where(in_care() & contactable() & F.col("nvdate").isNotNull())
-    p = assigned_to_calls(p.select("pid", "nvdate"), assignments)
+    p = assigned_to_calls(patients.where(in_care() & contactable() & F.col("nvdate").isNotNull()), assignments)
+    rows = p.join(enrolments.select("pid", "enr_week"), "pid", "left")
     shift = F.explode(F.array(*[F.struct(F.lit(d).alias("d"), F.lit(k).alias("kind")) for d, k in runs]))
-    cand = p.select("pid", "nvdate", shift.alias("r")).select(
-        "pid",
-        F.date_add(F.col("nvdate"), F.col("r.d")).alias("as_of"),
-        F.col("r.kind").alias("kind"),
-    ).where(F.col("as_of").between(F.lit(d0), F.lit(d1)))
-    e = enrolments.select("pid", "enr_week")
-    rows = cand.join(e, "pid", "left")
-    week = (F.lit(1) + F.floor(F.datediff("as_of", F.lit(config.first_monday)) / 7)).cast("int")
-    call_type = F.when(F.col("kind") == "absentee", F.lit("drop")).otherwise(week_bucket(week, F.col("enr_week")))
-    return rows.groupBy("as_of", call_type.alias("call_type")).agg(F.count(F.lit(1)).alias("n_rows"))
+    rows = rows.select("*", shift.alias("r")).withColumn("as_of", F.date_add("nvdate", F.col("r.d")))
+    call_type = F.when(F.col("r.kind") == "absentee", F.lit("drop")).otherwise(
+        week_bucket(program_week_of_date("as_of", config), F.col("enr_week"))
+    )
+    return rows.where(F.col("as_of").between(F.lit(d0), F.lit(d1))).select(
+        "as_of", "pid", "phone", "langpref", site_prefix("site").alias("site"), call_type.alias("call_type"), "phoneowner"
+    )
+
+
+def cohort_sizes_by_date(
+    patients: DataFrame,
+    enrolments: DataFrame,
+    assignments: DataFrame,
+    first: dt.date | str,
+    last: dt.date | str,
+    config: OutreachConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Rows of both cohorts for every run date from ``first`` to ``last``, counted per call type."""
+    rows = candidates_by_date(patients, enrolments, assignments, first, last, config)
+    return rows.groupBy("as_of", "call_type").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 # Result SQL (DuckDB) for the default run date 2024-03-18, programme week 43.

@@ -25,7 +25,9 @@ PLAN_COLUMNS = [
 ]
 
 
-def flag_one_per_phone(candidates: DataFrame) -> DataFrame:
+def flag_one_per_phone(
+    candidates: DataFrame, columns: list[str] = CANDIDATE_COLUMNS, per: tuple[str, ...] = ("phone",), order: tuple[str, ...] = ("call_type", "pid")
+) -> DataFrame:
     """Add ``actual_call`` (exactly one true per raw phone) and ``copy_no`` to the candidates.
 
     Identical candidate rows are first counted rather than kept apart, the
@@ -34,23 +36,27 @@ def flag_one_per_phone(candidates: DataFrame) -> DataFrame:
     patients never lands whole in one task), and the flag is joined back on
     (phone, call_type, pid), which spreads a hot phone over many partitions.
     Copies of identical rows are then restored with ``copy_no`` 0, 1, ...
-    and only copy 0 of the winning row is the actual call.
+    and only copy 0 of the winning row is the actual call. ``per`` names what
+    one call is made for, ``order`` what ranks its candidates; a candidate
+    with a null in either never wins.
     """
     # Not persisted: a later plan in the same session must see the tables as they are then.
-    grouped = candidates.groupBy(*CANDIDATE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    grouped = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    complete = F.lit(True)
+    for c in (*per, *order):
+        complete = complete & F.col(c).isNotNull()
     winners = (
-        grouped.groupBy("phone")
-        .agg(F.min(F.struct("call_type", "pid")).alias("w"))
-        .select("phone", F.col("w.call_type").alias("call_type"), F.col("w.pid").alias("pid"),
-                F.lit(True).alias("is_winner"))
+        grouped.where(complete).groupBy(*per)
+        .agg(F.min(F.struct(*order)).alias("w"))
+        .select(*per, "w.*", F.lit(True).alias("is_winner"))
     )
-    flagged = grouped.join(winners, ["phone", "call_type", "pid"], "left")
+    flagged = grouped.join(winners, [*per, *order], "left")
     return flagged.select(
-        *CANDIDATE_COLUMNS,
+        *columns,
         F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)).alias("copy_no"),
         F.coalesce(F.col("is_winner"), F.lit(False)).alias("winner"),
     ).select(
-        *CANDIDATE_COLUMNS, "copy_no",
+        *columns, "copy_no",
         (F.col("winner") & (F.col("copy_no") == 0)).alias("actual_call"),
     )
 
@@ -98,6 +104,23 @@ def morning_plan(
     )
 
 
+def plan_dates(candidates: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One plan for many run dates: one actual call per date and number dialled, incomplete rows set aside.
+
+    ``candidates`` has the run date as ``as_of`` (see ``cohorts.candidates_by_date``). Phones are compared as they are
+    dialled, so one typed with and without its leading zero is called once. A row without site, language or phone type is
+    ``quarantined`` and never costs a number its call.
+    """
+    needed = ["site", "language", "phone_type"]
+    rows = candidates.select(
+        F.col("as_of").alias("date"), "pid", "call_type", "site", F.col("langpref").alias("language"), F.col("phoneowner").alias("phone_type"),
+        normalize_phone("phone", config.dial_prefix).alias("phone"),
+    )
+    flagged = flag_one_per_phone(rows, rows.columns, ("date", "phone"), ("call_type", "pid", *needed))
+    incomplete = F.col("site").isNull() | F.col("language").isNull() | F.col("phone_type").isNull()
+    return flagged.drop("copy_no").withColumn("quarantined", incomplete)
+
+
 def preview_rows(calls: DataFrame, as_of: dt.date | str | None = None, n: int = 5) -> DataFrame:
     """The n ledger rows of a date with the smallest uuid: a quick look at a run.
 
@@ -114,6 +137,28 @@ def preview_rows(calls: DataFrame, as_of: dt.date | str | None = None, n: int =
 # Result SQL (DuckDB) for the default run date.
 LEDGER_DAY_SCAN_SQL = "SELECT pid, phone FROM calls WHERE date = DATE '2024-03-18'"
 
+QUARTER_PLAN_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY) t(d)),
+rows AS (
+  SELECT d.date, p.pid,
+         CASE WHEN p.nvdate IN (d.date - 1, d.date - 8, d.date - 15, d.date - 22) THEN 'drop'
+              ELSE CASE (1 + CAST(floor((d.date - DATE '2023-05-29') / 7) AS INTEGER)) - e.enr_week
+                   WHEN 1 THEN 'wk1' WHEN 2 THEN 'wk2' WHEN 3 THEN 'wk3' ELSE 'wk4' END END AS call_type,
+         split_part(p.site, '-', 1) AS site, p.langpref AS language, p.phoneowner AS phone_type, '+234' || ltrim(p.phone, '0') AS phone
+  FROM days d JOIN patients p
+    ON p.nvdate IN (d.date + 1, d.date - 6, d.date - 13, d.date - 20, d.date - 1, d.date - 8, d.date - 15, d.date - 22)
+  LEFT JOIN enrolments e ON p.pid = e.pid
+  WHERE p.status = 'active'
+    AND (p.status_detail = 'otp' OR (p.status_detail = 'moving' AND p.movement_detail = 'to_otp'))
+    AND p.b_phoneconsent AND p.phone IS NOT NULL AND p.pid IN (SELECT pid FROM assignments WHERE receivecalls)
+),
+q AS (SELECT *, p IS NULL AS quarantined FROM (SELECT *, site || language || phone_type AS p FROM rows))
+SELECT date, pid, call_type, site, language, phone_type, phone,
+       NOT quarantined AND row_number() OVER (PARTITION BY date, phone, quarantined ORDER BY call_type, pid, site, language, phone_type) = 1 AS actual_call,
+       quarantined
+FROM q
+"""
+
 PREVIEW_ROWS_SQL = """
 SELECT uuid, pid, phone, call_type, actual_call FROM calls
 WHERE date = DATE '2024-03-18' ORDER BY uuid LIMIT 5

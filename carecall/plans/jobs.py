@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from carecall.config import DEFAULT_CONFIG, OutreachConfig, as_date
 from carecall.operators import callbacks as cb
-from carecall.operators import cohorts, dispatch, households, ledger, lookups, model, planning, refresh, reports, sessions
+from carecall.operators import (
+    cohorts, dispatch, households, journey, ledger, lookups, model, patients, planning, refresh, reports, sessions, trial,
+)
 from carecall.session import run_folder
 from carecall.sources import audio, receipts
 from carecall.sources.callbacks import callback_source as _callback_source
@@ -55,6 +57,15 @@ def cohort_sizes_by_date(
     return cohorts.cohort_sizes_by_date(s.read("patients"), s.read("enrolments"), s.read("assignments"), first, last)
 
 
+def quarter_plan(
+    spark: SparkSession, tables: str, first: dt.date | str = "2024-01-01", last: dt.date | str = "2024-03-31"
+) -> DataFrame:
+    s = _store(spark, tables)
+    return planning.plan_dates(
+        cohorts.candidates_by_date(s.read("patients"), s.read("enrolments"), s.read("assignments"), first, last)
+    )
+
+
 def ledger_day_scan(spark: SparkSession, tables: str, as_of: dt.date | str | None = None) -> DataFrame:
     return planning.ledger_day_scan(_store(spark, tables).read("calls"), as_of)
 
@@ -130,6 +141,16 @@ def unmatched_callbacks(spark: SparkSession, tables: str) -> DataFrame:
     return cb.unmatched_callbacks(s.read("calls"), s.read("callbacks"))
 
 
+def unapplied_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return cb.unapplied_outcomes(s.read("calls"), s.read("callbacks"))
+
+
+def recovered_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return cb.recovered_outcomes(s.read("calls"), s.read("callbacks"))
+
+
 def session_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return cb.session_pairs(_store(spark, tables).read("callbacks"))
 
@@ -151,6 +172,11 @@ def outcome_mismatches(spark: SparkSession, tables: str) -> DataFrame:
     return cb.outcome_mismatches(calls, cb.record_outcome(calls, s.read("callbacks")))
 
 
+def call_journey(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return journey.call_journey(s.read("calls"), s.read("dial_receipts"), s.read("callbacks"), catalog_of(s))
+
+
 # Keyed maintenance -----------------------------------------------------------
 
 def constraint_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -162,6 +188,12 @@ def conform_to_dictionary(spark: SparkSession, tables: str) -> DataFrame:
     return ledger.conform_to_dictionary(s.read("calls"), s.read("column_dictionary"))
 
 
+def latest_call_by_patient(spark: SparkSession, tables: str) -> DataFrame:
+    """Each patient's latest dialled call as a table of its own: one row per pid, no uuid twice."""
+    s = _store(spark, tables)
+    return ledger.conform_to_dictionary(patients.latest_calls(s.read("calls")), s.read("column_dictionary"), key="pid", unique=("uuid",))
+
+
 def drop_column(spark: SparkSession, tables: str, name: str = "note") -> DataFrame:
     return ledger.drop_column(_store(spark, tables).read("calls"), name)
 
@@ -245,6 +277,28 @@ def distinct_callers_approx(spark: SparkSession, tables: str) -> DataFrame:
     return reports.distinct_callers_approx(_store(spark, tables).read("callbacks"))
 
 
+def phone_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return patients.phone_corrections(s.read("patients"), s.read("calls"))
+
+
+# The trial --------------------------------------------------------------------
+
+def trial_exposure(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return trial.trial_exposure(s.read("patients"), s.read("assignments"), s.read("calls"))
+
+
+def trial_dropout_effect(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return trial.trial_dropout_effect(s.read("patients"), s.read("assignments"), household_clusters(spark, tables))
+
+
+def consent_breaches(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return trial.consent_breaches(s.read("calls"), s.read("patients"), s.read("assignments"))
+
+
 # Lookups, sessions and households ---------------------------------------------
 
 def assign_program_week(spark: SparkSession, tables: str) -> DataFrame:

@@ -164,7 +164,7 @@ def run_record_outcomes(
     ])).alias("s")).select("uuid", "s.*").where("stored_end is not null")
     found = cb.record_outcome(calls, callbacks, config).join(stored, ["uuid", "slot"], "left")
     outcome = stage(spark, found.where("stored_end is null or endtime >= stored_end").drop("stored_end"), "record_outcome")
-    unapplied = cb.unapplied_end_events(calls, callbacks, config)
+    unapplied = cb.unapplied_outcomes(calls, callbacks, config)
     unapplied.write.mode("overwrite").parquet(f"{report_path}/unapplied_events")
     days = dates_in(outcome.select(business_date("endtime", config.business_offset_seconds).alias("date")))
     if days:

@@ -241,7 +241,7 @@ def test_end_events_after_midnight_and_bad_duration(spark):
     assert [(r["slot"], r["endstatus"], float(r["duration"]), r["event_id"]) for r in got] == [
         ("morning", "NotAnswered", 12.5, 3)
     ]
-    reasons = {r["event_id"]: r["reason"] for r in cb.unapplied_end_events(calls, ev).collect()}
+    reasons = {r["event_id"]: r["reason"] for r in cb.unapplied_outcomes(calls, ev).collect()}
     assert reasons == {1: "no_row", 2: "bad_duration"}
 
 
@@ -283,7 +283,7 @@ def test_dictionary_checks_nulls_and_only_a_stated_key(spark):
 
 def test_a_hot_numbers_events_are_split_over_tasks(spark):
     calls = spark.range(400).select(
-        F.lit(dt.date(2024, 3, 18)).alias("date"), F.concat(F.lit("+"), "id").alias("phone"), F.lit(True).alias("actual_call"),
+        F.date_add(F.lit(dt.date(2024, 3, 18)), (F.col("id") % 3).cast("int")).alias("date"), F.concat(F.lit("+"), "id").alias("phone"), F.lit(True).alias("actual_call"),
         *[F.col("id").cast("string").alias(c) for c in cb.ROW_FIELDS],
     )
     number = F.when(F.col("id") % 10 < 7, F.lit("+1")).otherwise(F.concat(F.lit("+"), F.col("id") % 400))
@@ -303,7 +303,8 @@ def test_a_hot_numbers_events_are_split_over_tasks(spark):
     for k, v in low.items():
         spark.conf.set(k, v)
     try:
-        for found in (cb.connect_decisions(events, calls, names), cb.unmatched_callbacks(calls, events)):
+        ends = events.withColumn("isActive", F.lit("0"))
+        for found in (cb.connect_decisions(events, calls, names), cb.unmatched_callbacks(calls, events), cb.unapplied_outcomes(calls, ends)):
             found.collect()
             assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
     finally:
