@@ -21,16 +21,20 @@ from carecall.functions.time import business_date
 from carecall.operators import cohorts, dispatch, ledger, planning
 from carecall.operators import callbacks as cb
 from carecall.operators.refresh import apply_slot_values
+from carecall.plans.key_index import dates_of
 from carecall.plans.store import (
     append_partitioned,
     dates_in,
     empty_partitions,
+    replace_dates,
     replace_partitions,
     stage,
+    stage_counted,
     table_exists,
     write_manifest,
 )
 from carecall.schema import AUDIO_FIELDS, LEDGER_SCHEMA, OUTCOME_FIELDS, QUEUE_FIELDS, SLOTS
+from carecall.session import run_folder
 from carecall.sources.tables import TableStore
 
 
@@ -68,8 +72,7 @@ def run_morning(
     candidates = cohorts.daily_candidates(s.read("patients"), s.read("enrolments"), s.read("assignments"), day, config)
     calls = read_ledger(spark, ledger_path) if table_exists(spark, ledger_path) else spark.createDataFrame([], LEDGER_SCHEMA)
     plan = planning.morning_plan(candidates, None, calls, day, config)
-    staged = stage(spark, ledger.conform_to_schema(plan), "morning_plan")
-    n = staged.count()
+    staged, n = stage_counted(spark, ledger.conform_to_schema(plan), "morning_plan")
     today = stage(spark, calls.where(F.col("date") == F.lit(day)), "morning_ledger")
     whole_day = staged.unionByName(today)
     if n:
@@ -120,8 +123,7 @@ def run_afternoon(
     day = as_date(as_of)
     calls = read_ledger(spark, ledger_path)
     selected = dispatch.afternoon_retry(calls, day)
-    manifest = stage(spark, dispatch.dial_manifest(calls, day, "afternoon"), "afternoon_manifest")
-    n_selected = manifest.count()
+    manifest, n_selected = stage_counted(spark, dispatch.dial_manifest(calls, day, "afternoon"), "afternoon_manifest")
     if n_selected == 0:
         return RunReport("afternoon", 0, True, {"reason": "no calls to retry"})
     result = flip_to_afternoon(calls.where(F.col("date") == F.lit(day)), selected.select("uuid"), n_selected)
@@ -173,6 +175,43 @@ def run_record_outcomes(
     return RunReport("record_outcome", outcome.count())
 
 
+def run_recover_outcomes(
+    spark: SparkSession, ledger_path: str, callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG
+) -> RunReport:
+    """Write results that missed the ledger into the slot their session's connect event points to.
+
+    Only slots that hold no result yet are written.
+    """
+    calls = _ledger_of_events(spark, ledger_path, callbacks, config)
+    filled = calls.select("uuid", F.explode(F.array(*[
+        F.when(F.col(f"{s}_endtime").isNotNull(), F.lit(s)) for s in SLOTS
+    ])).alias("slot")).where("slot is not null")
+    found = cb.recovered_outcomes(calls, callbacks, config).join(filled, ["uuid", "slot"], "left_anti")
+    outcome, n = stage_counted(spark, found, "recovered_outcomes")
+    days = dates_in(calls.join(outcome, "uuid", "left_semi"))
+    if days:
+        replace_partitions(spark, apply_slot_values(_rows_of(spark, ledger_path, days), outcome, OUTCOME_FIELDS), ledger_path)
+    return RunReport("recover_outcomes", n)
+
+
+def run_quarter_plan(
+    spark: SparkSession, tables: str, plan_path: str, quarantine_path: str, first: dt.date | str, last: dt.date | str,
+    config: OutreachConfig = DEFAULT_CONFIG,
+) -> RunReport:
+    """Plan many run dates at once: complete rows go under their date, incomplete ones to a table of their own.
+
+    A quarantined row names its null columns in ``missing``. Both tables replace the dates that they have rows for.
+    """
+    s = TableStore(spark, tables)
+    candidates = cohorts.candidates_by_date(s.read("patients"), s.read("enrolments"), s.read("assignments"), first, last, config)
+    plan, n = stage_counted(spark, planning.plan_dates(candidates, config), "quarter_plan")
+    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in ("site", "language", "phone_type")]), lambda c: c.isNotNull())
+    aside, n_aside = stage_counted(spark, plan.where("quarantined").withColumn("missing", missing), "quarantine")
+    for rows, path in ((plan.where("not quarantined"), plan_path), (aside, quarantine_path)):
+        replace_partitions(spark, rows.drop("quarantined"), path, validate_key=None, stage_first=False)
+    return RunReport("quarter_plan", n - n_aside, True, {"n_quarantined": n_aside})
+
+
 def append_existing(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     """Append a batch to an existing table (no key check) and return one row with n_appended.
 
@@ -180,33 +219,38 @@ def append_existing(spark: SparkSession, batch: DataFrame, path: str) -> DataFra
     """
     if not table_exists(spark, path):
         raise FileNotFoundError(f"target table {path} does not exist")
-    staged = stage(spark, ledger.conform_to_schema(batch), "append_existing")
-    n = staged.count()
+    staged, n = stage_counted(spark, ledger.conform_to_schema(batch), "append_existing")
     if n:
         append_partitioned(staged, path)
     return spark.createDataFrame([(n,)], "n_appended bigint")
 
 
+def _rows_of(spark: SparkSession, ledger_path: str, days: list) -> DataFrame:
+    return read_ledger(spark, ledger_path).where(F.col("date").isin(*days))
+
+
 def store_insert_if_absent(spark: SparkSession, ledger_path: str, batch: DataFrame) -> RunReport:
     """Insert batch rows whose uuid is new, writing only the dates that gain rows."""
     batch = stage(spark, batch, "insert_batch")
-    calls = read_ledger(spark, ledger_path)
-    change = ledger.insert_if_absent(calls, batch)
-    new = stage(spark, ledger.conform_to_schema(batch.join(calls.select("uuid"), "uuid", "left_anti")), "insert")
-    if change.n_rows:
+    stored = _rows_of(spark, ledger_path, dates_of(spark, ledger_path, batch)).select("uuid")
+    new, n = stage_counted(spark, ledger.conform_to_schema(batch.join(stored, "uuid", "left_anti")), "insert")
+    if n:
         ledger.require_valid(new)
         append_partitioned(new, ledger_path)
-    return RunReport("insert_if_absent", change.n_rows)
+    return RunReport("insert_if_absent", n)
 
 
 def store_update_by_key(spark: SparkSession, ledger_path: str, updates: DataFrame) -> RunReport:
-    """Overwrite columns by uuid and rewrite only the dates of the matched rows; ok says all matched."""
+    """Overwrite columns by uuid and rewrite only the dates that hold the rows before or after; ok says all matched.
+
+    An update of ``date`` moves the row. One that takes a required value away is refused.
+    """
     updates = stage(spark, updates, "update_batch")
-    calls = read_ledger(spark, ledger_path)
-    change = ledger.update_by_key(calls, updates)
-    days = dates_in(calls.join(updates.select("uuid"), "uuid", "left_semi"))
-    if days:
-        replace_partitions(spark, change.table.where(F.col("date").isin(*days)), ledger_path)
+    days = dates_of(spark, ledger_path, updates)
+    change = ledger.update_by_key(_rows_of(spark, ledger_path, days), updates)
+    if change.n_rows:
+        gaining = [d for d in dates_in(updates) if d not in set(days)] if "date" in updates.columns else []
+        replace_dates(spark, change.table.unionByName(_rows_of(spark, ledger_path, gaining)), ledger_path, days + gaining)
     return RunReport("update_by_key", change.n_rows, change.ok)
 
 
@@ -214,19 +258,33 @@ def store_delete_by_key(spark: SparkSession, ledger_path: str, uuids: DataFrame)
     """Delete listed uuids, rewriting only the dates that lost rows; returns the deletion audit too."""
     # Inputs may be read from the ledger itself; staging them first keeps them valid after the rewrite.
     uuids = stage(spark, uuids.select("uuid"), "delete_list")
-    calls = read_ledger(spark, ledger_path)
-    audit = stage(spark, ledger.deletion_audit(calls, uuids), "deletion_audit")
-    gone = calls.join(uuids.select("uuid").distinct(), "uuid", "left_semi")
-    days = dates_in(gone)
+    rows = _rows_of(spark, ledger_path, dates_of(spark, ledger_path, uuids))
+    audit, n = stage_counted(spark, ledger.deletion_audit(rows, uuids), "deletion_audit")
+    days = dates_in(rows.join(uuids, "uuid", "left_semi"))
+    if days:
+        replace_dates(spark, ledger.delete_by_key(_rows_of(spark, ledger_path, days), uuids), ledger_path, days)
+    return RunReport("delete_by_key", n), audit
+
+
+def store_merge_changes(spark: SparkSession, ledger_path: str, changes: DataFrame) -> RunReport:
+    """Bring one batch of new, changed, moved and deleted rows into the ledger (see ``ledger.latest_changes``).
+
+    Only the dates that lose, gain or change rows are rewritten, so merging a batch again writes nothing. The report
+    counts the rows inserted, replaced and deleted.
+    """
+    latest = stage(spark, ledger.latest_changes(stage(spark, changes, "changes")), "latest_changes")
+    rows = _rows_of(spark, ledger_path, dates_of(spark, ledger_path, latest))
+    stored = rows.select("uuid", F.struct(*rows.columns).alias("stored"))
+    due = latest.join(stored, "uuid", "left").where(~F.col("put").eqNullSafe(F.col("stored")))
+    due = stage(spark, due.select("uuid", "put", F.col("stored.date").alias("date")), "due_changes")
+    is_put, is_stored = F.col("put").isNotNull(), F.col("date").isNotNull()
+    counts = due.agg(
+        F.count_if(~is_stored).alias("inserted"), F.count_if(is_put & is_stored).alias("replaced"), F.count_if(~is_put).alias("deleted")
+    ).first().asDict()
+    days = sorted({*dates_in(due), *dates_in(due.select("put.date"))})
     if days:
-        survivors = ledger.delete_by_key(calls.where(F.col("date").isin(*days)), uuids)
-        staged = stage(spark, survivors, "delete")
-        kept = dates_in(staged)
-        if kept:
-            replace_partitions(spark, staged, ledger_path)
-        emptied = [d for d in days if d not in set(kept)]
-        empty_partitions(spark, calls, ledger_path, "date", emptied)
-    return RunReport("delete_by_key", audit.count()), audit
+        replace_dates(spark, ledger.merge_changes(_rows_of(spark, ledger_path, days), due), ledger_path, days)
+    return RunReport("merge_changes", sum(counts.values()), True, counts)
 
 
 def _date_folders(df: DataFrame) -> set[str]:
@@ -263,23 +321,25 @@ def run_callback_ingest(spark: SparkSession, callbacks: DataFrame, store_path: s
     return RunReport("callback_ingest", len(touched), True, {"dates": len(touched)})
 
 
-def run_ledger_refresh(spark: SparkSession, tables: str, ledger_path: str,
+def run_ledger_refresh(spark: SparkSession, tables: str, ledger_path: str, report_path: str | None = None,
                        config: OutreachConfig = DEFAULT_CONFIG) -> RunReport:
     """Rebuild every slot column of the stored ledger from receipts and callbacks.
 
     The result is validated against the key and NOT NULL rules before any
     date partition is replaced; rerunning on the same input gives the same
-    ledger.
+    ledger. End events that change no row are written to ``report_path``/unapplied_events (by default under the run's own
+    folder, which the report names).
     """
     from carecall.operators.refresh import ledger_refresh
     from carecall.sources.audio import audio_catalog
 
     s = TableStore(spark, tables)
     calls = read_ledger(spark, ledger_path)
-    out = ledger_refresh(calls, s.read("dial_receipts"), s.read("callbacks"), audio_catalog(s.read("audio_listing"), config),
-                         config)
+    callbacks, report_path = s.read("callbacks"), report_path or run_folder(spark, "ledger_refresh")
+    cb.unapplied_outcomes(calls, callbacks, config).write.mode("overwrite").parquet(f"{report_path}/unapplied_events")
+    out = ledger_refresh(calls, s.read("dial_receipts"), callbacks, audio_catalog(s.read("audio_listing"), config), config)
     replace_partitions(spark, out, ledger_path)
-    return RunReport("ledger_refresh", 0)
+    return RunReport("ledger_refresh", 0, True, {"report": report_path})
 
 
 def run_record_audio(spark: SparkSession, ledger_path: str, callbacks: DataFrame, catalog: DataFrame,

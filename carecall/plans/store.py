@@ -9,7 +9,7 @@ overwrite that touches just the partitions present in the new data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carecall.operators.ledger import require_valid
@@ -38,6 +38,13 @@ def stage(spark: SparkSession, df: DataFrame, job: str, partition_by: tuple[str,
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def stage_counted(spark: SparkSession, df: DataFrame, job: str) -> tuple[DataFrame, int]:
+    """``stage``, and the number of rows, counted while they are written."""
+    seen = Observation()
+    staged = stage(spark, df.observe(seen, F.count(F.lit(1)).alias("n")), job)
+    return staged, seen.get["n"]
+
+
 def replace_partitions(
     spark: SparkSession,
     df: DataFrame,
@@ -80,6 +87,21 @@ def empty_partitions(spark: SparkSession, template: DataFrame, path: str, column
         template.limit(0).drop(column).write.mode("overwrite").parquet(sub)
 
 
+def replace_dates(spark: SparkSession, rows: DataFrame, path: str, days: list) -> None:
+    """Make ``rows`` all that the ledger at ``path`` holds for ``days``.
+
+    The rows must pass the ledger's rules before anything changes. The new
+    rows are stored before dates left without rows are emptied, so a stop in
+    between leaves a moved row twice rather than not at all; a rerun mends it.
+    """
+    staged = stage(spark, rows, "replace_dates")
+    require_valid(staged)
+    kept = set(dates_in(staged))
+    if kept:
+        replace_partitions(spark, staged, path, validate_key=None, stage_first=False)
+    empty_partitions(spark, staged, path, "date", [d for d in days if d not in kept])
+
+
 def append_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("date",)) -> None:
     """Append rows under their partitions; a missing table is created."""
     rebalanced(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
