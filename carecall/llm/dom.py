@@ -29,18 +29,20 @@ PART_WORDS = frozenset(
     "promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN = frozenset({"article", "main"})
+#: Elements nested deeper stand side by side at this depth, as in browsers, so that no tree is too deep to match.
+DEEPEST = 200
 
 Shape = tuple[str, tuple["Shape", ...]]
 
 
 class Node:
-    __slots__ = ("label", "tag", "children", "blocks", "named")
+    __slots__ = ("label", "tag", "children", "named", "chars")
 
     def __init__(self, tag: str, label: str):
         self.tag, self.label = tag, label
         self.children: list[Node] = []
-        self.blocks: list[tuple[int, str, int]] = []
         self.named = False  # marked by its names alone
+        self.chars = 0  # text inside, counted for forms only
 
 
 def parse(html: str) -> tuple[Node, list[tuple[Node, str, int]]]:
@@ -48,11 +50,15 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str, int]]]:
 
     A container is marked with ``!`` when its tag or names say that it stands beside the main text; a header
     inside an article belongs to the article. Names never mark an article or main element, nor what holds the only
-    ones of a page. Formulas are text, without the source that may come with them.
+    ones of a page. Inside an article a name counts in full only if all its words name such parts; one with other words
+    too, as in ``social-history``, gives the mark ``?``: a hint that needs more evidence. A form around the only article or
+    most of the text is no mark. Formulas are text, without the source that may come with them.
     """
     root = Node("", "")
     stack, blocks = [root], []
     parts: list[str] = []
+    forms: list[Node] = []  # the open ones
+    framing: list[Node] = []  # all of them
     mains: list[list[Node]] = []  # the outermost article and main elements, each with the marked elements around it
     linked = links = skip = at = 0
 
@@ -61,6 +67,8 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str, int]]]:
         text = " ".join("".join(parts).split())
         if text:
             blocks.append((stack[-1], text, linked))
+            for node in forms:
+                node.chars += len(text)
         parts.clear()
         linked = 0
 
@@ -93,22 +101,33 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str, int]]]:
             if depth:
                 skip = max(0, skip - sum(n.tag in UNSEEN for n in stack[depth:]))
                 del stack[depth:]
+                forms = [n for n in forms if n in stack] if forms else forms
             links = 0
             continue
         if tag in ENDS_ITSELF or stack[-1].tag == "p":
-            while len(stack) > 1 and stack[-1].tag in ENDS_ITSELF.get(tag, ()) | {"p"}:
+            while len(stack) > 1 and stack[-1].tag in ENDS_ITSELF.get(tag, set()) | {"p"}:
                 stack.pop()
         if tag in VOID:
             continue
-        names = sorted({w for m in NAMES.finditer(found[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w})
+        tokens = [re.findall(r"[a-z]+", w) for m in NAMES.finditer(found[3]) for w in (m[1] or m[2] or m[3] or "").lower().split()]
+        names = sorted({w for token in tokens for w in token})
         inside = any(n.tag in MAIN for n in stack)
+        telling = PART_WORDS - {"header"} if inside else PART_WORDS
         part = tag in PAGE_PARTS and not (inside and tag == "header")
-        named = any(w in PART_WORDS and not (inside and w == "header") for w in names) and tag not in {"html", "body"} | MAIN
-        node = Node(tag, ".".join([tag, *names]) + "!" * (part or named))
+        named = tag not in {"html", "body"} | MAIN and any(
+            all(w in telling for w in token) if inside else any(w in telling for w in token) for token in tokens if token
+        )
+        hint = inside and tag not in MAIN and any(w in telling for w in names)
+        parent = stack[min(len(stack), DEEPEST) - 1]
+        mark = "!" if part or named or len(stack) > DEEPEST and stack[-1].label.endswith("!") else "?" if hint else ""
+        node = Node(tag, ".".join([tag, *names]) + mark)
         node.named = named and not part
         if tag in MAIN and not inside:
             mains.append([n for n in stack if n.label.endswith("!")])
-        stack[-1].children.append(node)
+        parent.children.append(node)
+        if tag == "form":
+            forms = [*forms, node]
+            framing.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}[\s/>]", re.I).search(html, at)
             at = html.find(">", end.start()) + 1 or len(html) if end else len(html)
@@ -117,7 +136,10 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str, int]]]:
         skip += tag in UNSEEN
     flush()
     if all(mains):
-        for node in {id(n): n for around in mains for n in around if n.named}.values():
+        for node in {id(n): n for around in mains for n in around if n.named or n.tag == "form"}.values():
+            node.label = node.label.rstrip("!")
+    for node in framing:
+        if 2 * node.chars > sum(len(text) for _, text, _ in blocks):
             node.label = node.label.rstrip("!")
     return root, blocks
 

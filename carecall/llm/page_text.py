@@ -4,7 +4,7 @@ Pages become trees of containers. All tree shapes of a host are matched with its
 that the same slot of the layout is known on every page. A slot whose text is the same on most pages of
 the host is template, as is one made of links or named as a part beside the main text; slots that vary are
 content. Where a layout has an article or main element, only slots inside it are content, linked headlines and
-lists included. Paragraphs in a row share a slot, so a text that returns on most pages with its slot is left out
+lists included; a part whose name hints at something beside the text goes if its slot is template too. Paragraphs in a row share a slot, so a text that returns on most pages with its slot is left out
 by itself, inside an article too.
 """
 
@@ -52,15 +52,16 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         rows = []
-        for host, shape, common in zip(*(batch.column(c).to_pylist() for c in ("host", "shape", "common"))):
+        for host, layout, shape, common in zip(*(batch.column(c).to_pylist() for c in ("host", "layout", "shape", "common"))):
             own, other = _tuples(json.loads(shape)), _tuples(json.loads(common))
             partner = dict(dom.match(own, other)[1])
             for place, path in enumerate(dom.labels(own)):
-                tags = [p.rstrip("!").split(".")[0] for p in path]
+                tags = [p.rstrip("!?").split(".")[0] for p in path]
                 slot = f"#{partner[place]}" if place in partner else "/".join(path)
-                rows.append((host, shape, place, slot, any(p.endswith("!") for p in path), any(t in dom.MAIN for t in tags)))
-        names = ["host", "shape", "node", "slot", "beside", "main"]
-        kinds = [pa.string(), pa.string(), pa.int32(), pa.string(), pa.bool_(), pa.bool_()]
+                ends = {p[-1:] for p in path}
+                rows.append((host, layout, place, slot, "!" in ends, "?" in ends, any(t in dom.MAIN for t in tags)))
+        names = ["host", "layout", "node", "slot", "beside", "hinted", "main"]
+        kinds = [pa.string(), pa.int64(), pa.int32(), pa.string(), pa.bool_(), pa.bool_(), pa.bool_()]
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
 
 
@@ -78,50 +79,54 @@ def main_text(
         _parse, f"page {kinds['page']}, url {kinds['url']}, shape string, blocks array<struct<node:int,text:string,links:int>>"
     )
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^[a-zA-Z][^:/?#]*://(?:[^@/?#]*@)?([^/?#]*)", 1)), F.lit(""))
-    parsed = stage(spark, parsed.withColumn("host", host), "page_text")
-    shapes = stage(spark, parsed.groupBy("host", "shape").agg(F.count("*").alias("n")), "page_text")
+    parsed = stage(spark, parsed.withColumn("host", host).withColumn("layout", F.xxhash64("shape")), "page_text")
+    shapes = stage(spark, parsed.groupBy("host", "layout", "shape").agg(F.count("*").alias("n")), "page_text")
     common = shapes.groupBy("host").agg(F.max(F.struct("n", "shape"))["shape"].alias("common"))
     slots = stage(
         spark,
-        shapes.join(common, "host").select("host", "shape", "common")
-        .mapInArrow(_slots, "host string, shape string, node int, slot string, beside boolean, main boolean"),
+        shapes.join(common, "host").select("host", "layout", "shape", "common")
+        .mapInArrow(_slots, "host string, layout long, node int, slot string, beside boolean, hinted boolean, main boolean"),
         "page_text",
     )
-    # copies of a page count once, or their text would look like a template's
-    whole = F.xxhash64(F.transform("blocks", lambda b: b["text"]))
-    texts = parsed.withColumn("whole", whole).select(
-        "host", "shape", "whole", F.explode("blocks").alias("b")
-    ).select("host", "shape", "whole", "b.node", F.xxhash64("b.text").alias("text"), F.length("b.text").alias("chars"), "b.links").distinct()
-    per_text = texts.groupBy("host", "shape", "node", "text").agg(
-        F.count("*").alias("n"), F.sum("chars").alias("chars"), F.sum("links").alias("links")
+    # Copies of a page count once, or their text would look like a template's. Only hashes of the texts travel.
+    texts = F.transform("blocks", lambda b: F.struct(
+        b["node"].alias("node"), F.xxhash64(b["text"]).alias("text"), F.length(b["text"]).alias("chars"), b["links"].alias("links")
+    ))
+    hashed = parsed.select("host", "layout", texts.alias("texts"))
+    once = hashed.withColumn("whole", F.xxhash64(F.col("texts.text"))).dropDuplicates(["host", "layout", "whole"])
+    once = stage(spark, once.select("host", "layout", F.array_distinct("texts").alias("texts")), "page_text")
+    per_text = once.select("host", "layout", F.explode("texts").alias("b")).groupBy("host", "layout", "b.node", "b.text").agg(
+        F.count("*").alias("n"), F.sum("b.chars").alias("chars"), F.sum("b.links").alias("links")
     )
-    per_slot_text = per_text.join(slots, ["host", "shape", "node"]).groupBy("host", "slot", "text").agg(
+    per_slot_text = per_text.join(slots, ["host", "layout", "node"]).groupBy("host", "slot", "text").agg(
         F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.sum("links").alias("links")
     )
+    per_slot_text = stage(spark, per_slot_text, "page_text")
     per_slot = per_slot_text.groupBy("host", "slot").agg(
         F.sum("n").alias("shown"), F.max("n").alias("same"), F.sum("chars").alias("chars"), F.sum("links").alias("links")
     )
     constant = (F.col("shown") >= LEAST_PAGES) & (F.col("same") > CONSTANT_SHARE * F.col("shown"))
     template = constant | (F.col("links") > LINK_SHARE * F.col("chars"))
-    layouts = parsed.select("host", "shape", whole.alias("whole")).distinct().groupBy("host", "shape").agg(F.count("*").alias("pages"))
-    places = slots.select("host", "shape", "slot").distinct().join(layouts, ["host", "shape"]).groupBy("host", "slot").agg(F.sum("pages").alias("pages"))
+    layouts = once.groupBy("host", "layout").agg(F.count("*").alias("pages"))
+    places = slots.select("host", "layout", "slot").distinct().join(layouts, ["host", "layout"]).groupBy("host", "slot").agg(F.sum("pages").alias("pages"))
     returning = (
         per_slot_text.where(F.col("n") >= LEAST_PAGES)
         .join(places, ["host", "slot"]).where(F.col("n") > CONSTANT_SHARE * F.col("pages"))
         .groupBy("host", "slot").agg(F.collect_set("text").alias("returning"))
     )
-    framed = slots.groupBy("host", "shape").agg(F.max("main").alias("framed"))
-    content = F.when(F.col("framed"), F.col("main")).otherwise(~F.coalesce("template", F.lit(False))) & ~F.col("beside")
+    framed = slots.groupBy("host", "layout").agg(F.max("main").alias("framed"))
+    is_template = F.coalesce("template", F.lit(False))
+    content = F.when(F.col("framed"), F.col("main") & ~(F.col("hinted") & is_template)).otherwise(~is_template) & ~F.col("beside")
     wrappers = stage(
         spark,
-        slots.join(per_slot.select("host", "slot", template.alias("template")), ["host", "slot"], "left").join(framed, ["host", "shape"])
+        slots.join(per_slot.select("host", "slot", template.alias("template")), ["host", "slot"], "left").join(framed, ["host", "layout"])
         .where(content).join(returning, ["host", "slot"], "left")
-        .groupBy(F.col("host").alias("_host"), F.xxhash64("shape").alias("_shape"))
+        .groupBy("host", "layout")
         .agg(F.map_from_entries(F.collect_list(F.struct("node", F.coalesce("returning", F.expr("cast(array() as array<bigint>)"))))).alias("content")),
         "page_text",
     )
     kept = F.transform(F.filter("blocks", lambda b: ~F.array_contains(F.col("content")[b["node"]], F.xxhash64(b["text"]))), lambda b: b["text"])
-    return parsed.join(wrappers, (F.col("host") == F.col("_host")) & (F.xxhash64("shape") == F.col("_shape")), "left").select(
+    return parsed.join(wrappers, ["host", "layout"], "left").select(
         F.col("page").alias(id_column), F.col("url").alias(url_column), F.coalesce(kept, F.array()).alias("blocks")
     ).withColumn("text", F.array_join("blocks", "\n\n"))
 
