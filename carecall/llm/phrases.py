@@ -20,7 +20,7 @@ class RollingHash:
 
     def __init__(self, data: np.ndarray):
         codes = mix(np.arange(1, 257, dtype=np.uint64) * _SALT)
-        up, self.down = powers(1 << max(20, int(len(data) + 1).bit_length()))
+        up, self.down = powers(len(data) + 1)
         self.total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(codes[data] * up[: len(data)], out=self.total[1:])
 
@@ -38,8 +38,8 @@ def last_minima(values: np.ndarray, width: int) -> np.ndarray:
     n = len(values) - width + 1
     if n <= 0:
         return np.zeros(0, np.int64)
-    # the low bits hold the distance from the end, so that one minimum gives value and place
-    bits = np.uint64(max(1, int(len(values)).bit_length()))
+    # the low half holds the distance from the end, so that one minimum gives value and place
+    bits = np.uint64(32)
     back = np.arange(len(values), 0, -1).astype(np.uint64)
     keys = ((values >> bits) << bits) | back
     pad = -len(keys) % width

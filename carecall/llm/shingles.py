@@ -37,14 +37,22 @@ def _byte_codes() -> np.ndarray:
 
 
 @cache
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of an odd base, and of its inverse modulo 2^64."""
+def _common_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(SLICE_BYTES)
+
+
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     up = np.full(n, _BASE)
     down = np.full(n, np.uint64(pow(int(_BASE), -1, 1 << 64)))
     up[0] = down[0] = 1
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least the first n powers of an odd base, and of its inverse modulo 2^64. Only those for a slice stay in memory."""
+    return _common_powers() if n <= SLICE_BYTES else _powers(n)
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and the offsets of its rows; null is empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -81,18 +89,24 @@ def word_spans(word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def span_hashes(data: np.ndarray, *spans: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
     """For each pair of begins and ends, the hashes of the bytes between; A-Z count as a-z."""
-    up, down = powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_codes()[data] * up[: len(data)], out=total[1:])
     return [mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64)) for start, end in spans]
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word, and how many words precede each row."""
+    """A hash of each word, and how many words precede each row. Long rows are hashed a slice at a time."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     start, end = word_spans((data != 32) & ((data < 9) | (data > 13)), offsets)
-    return span_hashes(data, (start, end))[0], np.searchsorted(start, offsets)
+    hashes, at = np.empty(len(start), np.uint64), 0
+    while at < len(start):
+        stop = max(at + 1, int(np.searchsorted(end, start[at] + SLICE_BYTES)))
+        first = start[at]
+        hashes[at:stop] = span_hashes(data[first : end[stop - 1]], (start[at:stop] - first, end[at:stop] - first))[0]
+        at = stop
+    return hashes, np.searchsorted(start, offsets)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
