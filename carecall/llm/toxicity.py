@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from carecall.llm.shingles import slices, span_hashes, text_bytes, word_spans
 from carecall.plans.store import stage
 
-#: Labelled texts that examples and vocabulary are taken from, at most.
+#: Labelled texts that examples and vocabulary are taken from, at most. They bound the vocabulary too.
 MAX_EXAMPLES = 12_000
-MAX_VOCABULARY = 512
 #: Least log-likelihood ratio of a feature and the label: chance rarely gives more.
 LEAST_EVIDENCE = 13.0
 #: Least share of the toxic examples that a feature stands in, so that words of one family of copies stay out.
@@ -157,7 +156,7 @@ def build_index(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_exa
     evidence = 2 * (F.col("toxic") * F.log(share / usual) + F.when(F.col("other") > 0, F.col("other") * F.log((1 - share) / (1 - usual))).otherwise(0))
     known = (
         tally.where((F.col("toxic") > max(1, LEAST_SHARE * n_toxic)) & (share > 0.5)).withColumn("evidence", evidence)
-        .where(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(MAX_VOCABULARY).collect()
+        .where(F.col("evidence") >= LEAST_EVIDENCE).select("feature").collect()
     )
     if not known:
         return None
