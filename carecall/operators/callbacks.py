@@ -308,6 +308,32 @@ def unmatched_callbacks(calls: DataFrame, callbacks: DataFrame, config: Outreach
     )
 
 
+def returned_calls(calls: DataFrame, callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Numbers that rang the programme, were turned away and were not reached since, with the patient last called there.
+
+    An inbound call stays open until the number completes a call that is not inbound, strictly later. Only the latest
+    such call of a number matters, so its events are never paired with each other.
+    """
+    number = F.col("callerNumber").isNotNull()
+    rang = connect_events(callbacks, config).where(number & is_exactly("direction", "inbound"))
+    reached = callbacks.where(
+        is_post() & ~is_connect() & number & is_exactly("callSessionState", config.completed_status) & ~is_exactly("direction", "inbound")
+    ).groupBy(F.col("callerNumber").alias("number")).agg(F.max("received_at").alias("reached_at"))
+    still_open = rang.join(reached, F.col("callerNumber") == F.col("number"), "left").where("reached_at is null or received_at >= reached_at")
+    numbers = still_open.groupBy("callerNumber").agg(
+        F.count("*").alias("n_open"), F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
+    )
+    theirs = calls.join(numbers, F.col("phone") == F.col("callerNumber"))
+    known = theirs.groupBy("callerNumber").agg(F.count_distinct("pid").alias("n_patients"))
+    until = F.col("actual_call") & (F.col("date") <= business_date("last_at", config.business_offset_seconds))
+    last = theirs.where(until).groupBy("callerNumber").agg(
+        F.min_by(F.struct("uuid", "pid", F.col("date").alias("called_on"), "site", "language"), F.struct(-F.unix_date("date"), "uuid")).alias("call")
+    )
+    return numbers.join(known, "callerNumber", "left").join(last, "callerNumber", "left").fillna(0, ["n_patients"]).select(
+        "callerNumber", "n_open", "first_at", "last_at", "n_patients", "call.*"
+    )
+
+
 def session_pairs(callbacks: DataFrame) -> DataFrame:
     """Per provider session: the number, connect and end counts, connect and end times, final state.
 
@@ -528,6 +554,28 @@ FROM ev
 WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.date = ev.business_date AND k.phone = ev.callerNumber)
 """
 
+RETURNED_CALLS_SQL = f"""
+WITH rang AS (
+  SELECT DISTINCT event_id, callerNumber, received_at FROM callbacks b
+  WHERE method = 'POST' AND {_IS_CONNECT_SQL} AND direction = 'inbound' AND callerNumber IS NOT NULL
+),
+done AS (
+  SELECT callerNumber, received_at FROM callbacks
+  WHERE method = 'POST' AND NOT {_IS_CONNECT_SQL} AND callSessionState = 'Completed' AND direction IS DISTINCT FROM 'inbound'
+),
+n AS (
+  SELECT callerNumber, count(*) AS n_open, min(received_at) AS first_at, max(received_at) AS last_at FROM rang r
+  WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.callerNumber = r.callerNumber AND d.received_at > r.received_at) GROUP BY callerNumber
+),
+l AS (
+  SELECT n.callerNumber, c.uuid, c.pid, c.date AS called_on, c.site, c.language
+  FROM n JOIN calls c ON c.phone = n.callerNumber AND c.actual_call AND c.date <= CAST(n.last_at + INTERVAL 1 HOUR AS DATE)
+  QUALIFY row_number() OVER (PARTITION BY n.callerNumber ORDER BY c.date DESC, c.uuid) = 1
+)
+SELECT n.*, (SELECT count(DISTINCT pid) FROM calls c WHERE c.phone = n.callerNumber) AS n_patients, l.uuid, l.pid, l.called_on, l.site, l.language
+FROM n LEFT JOIN l ON l.callerNumber = n.callerNumber
+"""
+
 SESSION_PAIRS_SQL = f"""
 WITH ev AS (
   SELECT DISTINCT event_id, sessionId, received_at, callerNumber, callSessionState, {_IS_CONNECT_SQL} AS conn

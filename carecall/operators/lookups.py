@@ -33,15 +33,34 @@ def monday_calendar(spark: SparkSession, config: OutreachConfig = DEFAULT_CONFIG
     )
 
 
-def assign_program_week(callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
+def interval_join(
+    points: DataFrame, intervals: DataFrame, at: str, start: str, end: str, cell_seconds: int = 86_400
+) -> DataFrame:
+    """Each point with every interval that holds it, ``start`` < ``at`` <= ``end``; points in no interval stay, with nulls.
+
+    A join on a range alone compares everything with everything. Here time is cut into equal cells, an interval stands in
+    each cell it touches, and the join is on equal cells, so a hot cell can be split like any other key. Choose cells about
+    as long as the usual interval. Intervals may differ in length, leave gaps and overlap.
+    """
+    cell = lambda c: F.floor(F.unix_micros(c) / F.lit(cell_seconds * 1_000_000))
+    placed = intervals.where(F.col(start) < F.col(end)).withColumn("_cell", F.explode(F.sequence(cell(start), cell(end))))
+    inside = (F.col(start) < F.col(at)) & (F.col(at) <= F.col(end))
+    return points.withColumn("_point", cell(at)).join(placed, (F.col("_point") == F.col("_cell")) & inside, "left").drop("_point", "_cell")
+
+
+def assign_program_week(
+    callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG, calendar: DataFrame | None = None
+) -> DataFrame:
     """Each distinct event with the programme week its arrival instant falls in.
 
-    The weeks are equal and contiguous, so the range join to the week
-    calendar reduces to arithmetic on the instant: no join at all.
+    The programme's own weeks are equal and contiguous, so the range join to the week
+    calendar reduces to arithmetic on the instant: no join at all. A ``calendar`` as
+    ``week_calendar`` gives it may hold weeks of any length, with gaps.
     """
-    return dedupe_events(callbacks.select("event_id", "received_at")).select(
-        "event_id", "received_at", program_week_of_instant("received_at", config).alias("week")
-    )
+    events = dedupe_events(callbacks.select("event_id", "received_at"))
+    if calendar is None:
+        return events.select("event_id", "received_at", program_week_of_instant("received_at", config).alias("week"))
+    return interval_join(events, calendar, "received_at", "week_start", "week_end").select("event_id", "received_at", "week")
 
 
 def strict_predecessor(callbacks: DataFrame, bucket_minutes: int = 10) -> DataFrame:

@@ -95,6 +95,27 @@ def consent_breaches(calls: DataFrame, patients: DataFrame, assignments: DataFra
     return rows.fillna(False, flags).where("not (consented and assigned)").select("uuid", "date", "pid", "phone", *flags)
 
 
+def reminder_attendance(calls: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per site and call type, visits missed after reminders that were heard and after those that were not.
+
+    A patient who misses the visit is listed as a 'drop' two days after the reminder. Reminders whose second day has no
+    ledger row at all are left out: no run took place then.
+    """
+    heard = is_exactly("morning_endstatus", config.completed_status) | is_exactly("afternoon_endstatus", config.completed_status)
+    shown = F.date_sub("date", 2)
+    drops = calls.where(F.col("call_type") == "drop").select("pid", shown.alias("date")).distinct().withColumn("missed", F.lit(True))
+    # One row for each day of the ledger.
+    runs = F.broadcast(calls.select(shown.alias("date")).distinct())
+    reminders = calls.where(F.col("actual_call") & F.col("call_type").isin("wk1", "wk2", "wk3", "wk4")).select("pid", "date", "site", "call_type", heard.alias("heard"))
+    rows = reminders.join(runs, "date", "left_semi").join(drops, ["pid", "date"], "left")
+    counts = rows.groupBy("site", "call_type").agg(
+        F.count_if("heard").alias("n_heard"), F.count_if(~F.col("heard")).alias("n_unheard"),
+        F.count_if(F.col("heard") & F.col("missed")).alias("missed_heard"), F.count_if(~F.col("heard") & F.col("missed")).alias("missed_unheard"),
+    )
+    share = lambda kind: F.col(f"missed_{kind}") / F.nullif(f"n_{kind}", F.lit(0))
+    return counts.withColumn("effect", share("heard") - share("unheard"))
+
+
 # Result SQL (DuckDB). The trial's patients first.
 _ARMS_SQL = """
 arms AS (SELECT pid, CASE WHEN bool_or(receivecalls) THEN 'calls' ELSE 'control' END AS arm
@@ -126,3 +147,17 @@ SELECT * FROM (
   FROM calls c WHERE c.actual_call
 ) WHERE NOT (consented AND assigned)
 """
+
+REMINDER_ATTENDANCE_SQL = """
+WITH r AS (
+  SELECT site, call_type, coalesce(morning_endstatus = 'Completed', false) OR coalesce(afternoon_endstatus = 'Completed', false) AS heard,
+         EXISTS (SELECT 1 FROM calls d WHERE d.pid = c.pid AND d.call_type = 'drop' AND d.date = c.date + 2) AS missed
+  FROM calls c WHERE actual_call AND call_type IN ('wk1', 'wk2', 'wk3', 'wk4') AND date + 2 IN (SELECT date FROM calls)
+),
+n AS (
+  SELECT site, call_type, count(*) FILTER (WHERE heard) AS n_heard, count(*) FILTER (WHERE NOT heard) AS n_unheard,
+         count(*) FILTER (WHERE heard AND missed) AS missed_heard, count(*) FILTER (WHERE NOT heard AND missed) AS missed_unheard
+  FROM r GROUP BY site, call_type
+)
+SELECT *, missed_heard / nullif(n_heard, 0) - missed_unheard / nullif(n_unheard, 0) AS effect FROM n
+"""

@@ -151,6 +151,11 @@ def recovered_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     return cb.recovered_outcomes(s.read("calls"), s.read("callbacks"))
 
 
+def returned_calls(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return cb.returned_calls(s.read("calls"), s.read("callbacks"))
+
+
 def session_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return cb.session_pairs(_store(spark, tables).read("callbacks"))
 
@@ -282,6 +287,11 @@ def phone_corrections(spark: SparkSession, tables: str) -> DataFrame:
     return patients.phone_corrections(s.read("patients"), s.read("calls"))
 
 
+def call_exclusions(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return patients.call_exclusions(s.read("patients"), s.read("assignments"))
+
+
 # The trial --------------------------------------------------------------------
 
 def trial_exposure(spark: SparkSession, tables: str) -> DataFrame:
@@ -294,6 +304,10 @@ def trial_dropout_effect(spark: SparkSession, tables: str) -> DataFrame:
     return trial.trial_dropout_effect(s.read("patients"), s.read("assignments"), household_clusters(spark, tables))
 
 
+def reminder_attendance(spark: SparkSession, tables: str) -> DataFrame:
+    return trial.reminder_attendance(_store(spark, tables).read("calls"))
+
+
 def consent_breaches(spark: SparkSession, tables: str) -> DataFrame:
     s = _store(spark, tables)
     return trial.consent_breaches(s.read("calls"), s.read("patients"), s.read("assignments"))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carecall.operators import callbacks as cb
-from carecall.operators import journey, ledger, patients, planning, trial
+from carecall.operators import journey, ledger, lookups, patients, planning, trial
 from carecall.operators.ledger import ConstraintViolation
 from carecall.plans import runs
 from carecall.schema import ASSIGNMENT_SCHEMA, CALLBACK_SCHEMA, LEDGER_SCHEMA, PATIENT_SCHEMA, RECEIPT_SCHEMA
@@ -200,3 +200,39 @@ def test_calls_without_consent_or_assignment(spark):
     calls = spark.createDataFrame([row("1", pid="yes"), row("2", pid="no"), row("3", pid="gone"), row("4", pid="gone", actual_call=False)], LEDGER_SCHEMA)
     found = {r.uuid: (r.known, r.consented, r.assigned) for r in trial.consent_breaches(calls, table, arms).collect()}
     assert found == {"2": (True, False, True), "3": (False, False, False)}
+
+
+def test_weeks_of_any_length(spark):
+    """A calendar with a gap, a long week and a short one."""
+    at = lambda day, hour=0: dt.datetime(2024, 3, day, hour)
+    weeks = [(1, at(1), at(8)), (2, at(10), at(27)), (3, at(27), at(27, 5)), (4, at(30), at(30))]
+    events = [(i, at(1) + dt.timedelta(hours=5 * i)) for i in range(150)]
+    calendar = spark.createDataFrame(weeks, "week int, week_start timestamp, week_end timestamp")
+    found = lookups.assign_program_week(spark.createDataFrame(events + events[:9], "event_id long, received_at timestamp"), calendar=calendar)
+    want = {i: next((w for w, start, end in weeks if start < t <= end), None) for i, t in events}
+    rows = found.collect()
+    assert {r.event_id: r.week for r in rows} == want and len(rows) == len(want)
+
+
+def test_open_inbound_calls(spark):
+    calls = spark.createDataFrame([row("b", DAY, phone="+1"), row("a", DAY, phone="+1"), row("next", dt.date(2024, 3, 19), phone="+1")], LEDGER_SCHEMA)
+    ring = dict(connect=True, direction="inbound")
+    events = [event(1, "9:0", "+1", **ring), event(2, "10:0", "+1"), event(3, "10:0", "+1", **ring), event(4, "11:0", "+1", **ring), event(5, "12:0", "+1", direction="inbound"),
+              event(6, "9:0", "+2", **ring), event(7, "9:1", "+2", state="Busy"), event(8, "9:0", "+3", **ring), event(9, "9:1", "+3", direction=None), event(10, "9:0", None, **ring)]
+    found = {r.callerNumber: (r.n_open, r.n_patients, r.uuid) for r in cb.returned_calls(calls, spark.createDataFrame(events, CALLBACK_SCHEMA)).collect()}
+    assert found == {"+1": (2, 3, "a"), "+2": (1, 0, None)}
+
+
+def test_what_keeps_patients_from_being_called(spark):
+    people = [person("fine"), person("A1", status=" Active"), person("ctl"), person("ghost", phone=None), person("bad")[:7] + ("itp", None, None)]
+    arms = spark.createDataFrame([("fine", True), ("a1 ", True), ("ctl", False), ("bad", True)], ASSIGNMENT_SCHEMA)
+    found = {r.pid: (r.reasons, r.control, r.spelling_only) for r in patients.call_exclusions(spark.createDataFrame(people, PATIENT_SCHEMA), arms).collect()}
+    assert found == {"A1": (["status", "arm"], False, True), "ctl": (["arm"], True, False), "ghost": (["phone", "arm"], False, False), "bad": (["care", "visit"], False, False)}
+
+
+def test_visits_missed_after_reminders(spark):
+    later = dt.date(2024, 3, 20)
+    calls = [row("1", pid="a", morning_endstatus="Completed"), row("2", pid="b", afternoon_endstatus="Busy"), row("3", pid="c"), row("4", later, pid="b", call_type="drop"),
+             row("5", later, pid="b", call_type="drop", actual_call=False), row("6", later, pid="a"), row("7", pid="d", site="t")]
+    found = trial.reminder_attendance(spark.createDataFrame(calls, LEDGER_SCHEMA)).collect()
+    assert sorted(map(tuple, found)) == [("s", "wk1", 1, 2, 0, 1, -0.5), ("t", "wk1", 0, 1, 0, 0, None)]
