@@ -1,6 +1,7 @@
 """Near-duplicate vectors by cosine, compared in tiles with the leading principal axes first.
 
-Vectors are rotated onto the corpus's principal axes. A tile of dot products is summed over the first
+Vectors are rotated onto the corpus's principal axes and dealt into blocks by their place on the first. Near vectors are
+near there too, so a block meets only the blocks around it. A tile of dot products is summed over the first
 axes; what the other axes can add is bounded by the norms of the rests. Only pairs that can still reach
 the threshold are summed in full. Equal vectors are one row with a count, and a tile reports counts and
 a spanning forest, so a group of many copies never becomes a list of pairs.
@@ -22,6 +23,7 @@ BLOCK_VECTORS = 8192
 TILE = 1024
 #: Axes that are summed before the first decision.
 LEADING = 16
+HAIR = 1e-9
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -43,11 +45,10 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total.reshape(-1))], ["place", "value"])
 
 
-def _near(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of rows whose cosine reaches the threshold."""
+def _near(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of rows whose cosine reaches the threshold, some at a time, as a dense group has very many."""
     turned = [x @ axes for x in (a, b)]
     rest = [np.sqrt(np.maximum(0, 1 - (x[:, :LEADING] ** 2).sum(axis=1))) for x in turned]
-    lefts, rights = [], []
     for i in range(0, len(a), TILE):
         for j in range(0, len(b), TILE):
             head = turned[0][i : i + TILE, :LEADING] @ turned[1][j : j + TILE, :LEADING].T
@@ -56,10 +57,7 @@ def _near(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float) -> t
             for k in range(0, len(left), TILE * 64):
                 x, y = left[k : k + TILE * 64] + i, right[k : k + TILE * 64] + j
                 sure = np.einsum("ij,ij->i", a[x], b[y]) >= threshold
-                lefts.append(x[sure])
-                rights.append(y[sure])
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *lefts]), np.concatenate([none, *rights])
+                yield x[sure], y[sure]
 
 
 def _forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -86,16 +84,53 @@ def _compare(axes: np.ndarray, threshold: float):
         table, block = table.take(pa.array(order)), block[order]
         x, ids, copies = _matrix(table.column("vector")), table.column("id"), table.column("copies").to_numpy()
         split = int(np.searchsorted(block, low, "right"))
-        if low == high:
-            a, b = _near(x, x, axes, threshold)
-            a, b = a[a < b], b[a < b]
-        else:
-            a, b = _near(x[:split], x[split:], axes, threshold)
-            b = b + split
-        links = np.bincount(a, copies[b], len(x)) + np.bincount(b, copies[a], len(x))
+        links, trees = np.zeros(len(x), np.int64), [np.zeros((2, 0), np.int64)]
+        for a, b in _near(x, x, axes, threshold) if low == high else _near(x[:split], x[split:], axes, threshold):
+            if low == high:
+                a, b = a[a < b], b[a < b]
+            else:
+                b = b + split
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
+            root = _forest(len(x), a, b)
+            joined = np.flatnonzero(root != np.arange(len(x)))
+            trees.append(np.stack([joined, root[joined]]))
         touched = np.flatnonzero(links)
-        root = _forest(len(x), a, b)[touched]
-        return pa.table({"id": ids.take(pa.array(touched)), "links": links[touched].astype(np.int64), "root": ids.take(pa.array(root))})
+        root = _forest(len(x), *np.concatenate(trees, axis=1))[touched]
+        return pa.table({"id": ids.take(pa.array(touched)), "links": links[touched], "root": ids.take(pa.array(root))})
+
+    return run
+
+
+def _places(batch: pa.RecordBatch, axis: np.ndarray) -> np.ndarray:
+    """Where the vectors lie on an axis. A hair's breadth of chance keeps equal places apart, so that blocks stay even."""
+    return _matrix(batch.column("vector")) @ axis + batch.column("chance").to_numpy() * HAIR
+
+
+def _place(axis: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array(_places(batch, axis))], ["place"])
+
+    return run
+
+
+def _deal(axis: np.ndarray, cuts: np.ndarray, threshold: float):
+    """Give each vector its block, and the first and last block that can hold vectors near it.
+
+    Vectors with this cosine lie at most sqrt(2 - 2 cosine) apart, on any axis.
+    """
+    reach = np.sqrt(max(0.0, 2 - 2 * threshold)) + 3 * HAIR
+    edges = np.concatenate([[-np.inf], cuts, [np.inf]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                block = np.searchsorted(cuts, _places(batch, axis), "right")
+                first, last = np.searchsorted(cuts, edges[block] - reach), np.searchsorted(cuts, edges[block + 1] + reach, "right")
+                columns = [batch.column(c) for c in ("id", "copies", "vector")] + [pa.array(c) for c in (block, first, last)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "copies", "vector", "block", "first", "last"])
 
     return run
 
@@ -153,7 +188,14 @@ def _links(classes: DataFrame, width: int, threshold: float, kind: str) -> DataF
         square[place] = value
     axes = np.linalg.eigh(square.reshape(width, width))[1][:, ::-1]
     blocks = -(-vectors.count() // BLOCK_VECTORS)
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
-    spread = vectors.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    placed = vectors.withColumn("chance", F.xxhash64("id") / 2.0**63)
+    shares = [i / blocks for i in range(1, blocks)]
+    cuts = placed.mapInArrow(_place(axes[:, 0]), "place double").approxQuantile("place", shares, 0.1 / blocks) if shares else []
+    dealt = placed.mapInArrow(
+        _deal(axes[:, 0], np.array(cuts), threshold), f"id {kind}, copies long, vector {vectors.schema['vector'].dataType.simpleString()}, block long, first long, last long"
+    )
+    spread = dealt.withColumn("other", F.explode(F.sequence("first", "last")))
     spread = spread.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return spread.drop("other").groupBy("low", "high").applyInArrow(_compare(axes, threshold), f"id {kind}, links long, root {kind}")
+    return spread.select("id", "copies", "vector", "block", "low", "high").groupBy("low", "high").applyInArrow(
+        _compare(axes, threshold), f"id {kind}, links long, root {kind}"
+    )
