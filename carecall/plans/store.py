@@ -9,7 +9,7 @@ overwrite that touches just the partitions present in the new data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecall.operators.ledger import require_valid
@@ -39,10 +39,12 @@ def stage(spark: SparkSession, df: DataFrame, job: str, partition_by: tuple[str,
 
 
 def stage_counted(spark: SparkSession, df: DataFrame, job: str) -> tuple[DataFrame, int]:
-    """``stage``, and the number of rows, counted while they are written."""
-    seen = Observation()
-    staged = stage(spark, df.observe(seen, F.count(F.lit(1)).alias("n")), job)
-    return staged, seen.get["n"]
+    """``stage``, and the number of rows, which the footers of the written files hold.
+
+    An ``Observation`` would count them during the write, but it leaves the session unable to run Spark ML's evaluators.
+    """
+    staged = stage(spark, df, job)
+    return staged, staged.count()
 
 
 def replace_partitions(

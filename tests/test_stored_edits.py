@@ -104,7 +104,7 @@ def test_rows_of_another_writer_are_found(spark, stored):
 
 
 @pytest.mark.parametrize("n", [0, 1, 1000])
-def test_rows_are_counted_as_they_are_written(spark, n):
+def test_written_rows_are_counted(spark, n):
     rows = spark.range(1000).where(F.col("id") < n)
     assert stage_counted(spark, rows, "counted")[1] == n
     assert stage_counted(spark, rows.join(spark.range(n), "id"), "counted")[1] == n
