@@ -230,6 +230,31 @@ def record_outcome(calls: DataFrame, callbacks: DataFrame, config: OutreachConfi
     )
 
 
+def outcome_history(calls: DataFrame, callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every result that a slot ever held, and for how long; the ones still valid are those of ``record_outcome``.
+
+    A result holds until the next end event of its slot. That event is looked up within ten minutes of a number's events
+    first, then among the first events of its later stretches, so a hot number is never sorted in one task.
+    """
+    ends = dedupe_events(end_events(callbacks, config).where(F.col("duration_ok") & F.col("callerNumber").isNotNull()))
+    first_curr = actual_targets(calls).select(day_and_number("date", "phone").alias("day_number"), F.col("first.curr_call").alias("first_curr"))
+    applied = ends.withColumn("day_number", day_and_number("business_date", "callerNumber")).join(first_curr, "day_number").select(
+        "day_number", _slot(F.col("after_flip"), F.col("first_curr")).alias("slot"), "received_at", "event_id",
+        F.floor(F.unix_micros("received_at") / F.lit(600_000_000)).alias("stretch"), outcome_values().alias("w"),
+    )
+    key = ["day_number", "slot"]
+    following = F.lead("received_at").over(Window.partitionBy(*key, "stretch").orderBy("received_at", "event_id"))
+    stretches = applied.groupBy(*key, "stretch").agg(F.min("received_at").alias("starts")).select(
+        *key, "stretch", F.lead("starts").over(Window.partitionBy(*key).orderBy("stretch")).alias("next_starts")
+    )
+    periods = applied.withColumn("following", following).join(stretches, [*key, "stretch"])
+    rows = calls.where(F.col("actual_call")).select("uuid", day_and_number("date", "phone").alias("day_number"))
+    return periods.join(rows, "day_number").select(
+        "uuid", "slot", "event_id", "w.answer", "w.endstatus", "w.duration",
+        F.col("received_at").alias("valid_from"), F.coalesce("following", "next_starts").alias("valid_to"),
+    )
+
+
 def unapplied_outcomes(calls: DataFrame, callbacks: DataFrame, config: OutreachConfig = DEFAULT_CONFIG) -> DataFrame:
     """End events that change no ledger row, one per event_id, with the reason.
 
@@ -491,8 +516,8 @@ SELECT uuid, slot, msg AS audio_file_name, existed AS audio_file_existed, event_
 ) WHERE rn = 1
 """
 
-RECORD_OUTCOME_SQL = f"""
-WITH ends AS (
+_SLOTTED_SQL = f"""
+ends AS (
   SELECT event_id, received_at, callerNumber, callSessionState AS st, {_BD_SQL} AS d,
          received_at >= {_FLIP_SQL} AS after_flip, {_DURATION_SQL} AS duration
   FROM callbacks
@@ -502,7 +527,11 @@ fc AS (SELECT date, phone, arg_min_null(curr_call, uuid) AS first_curr FROM call
 slotted AS (
   SELECT e.*, CASE WHEN e.after_flip AND f.first_curr = 'afternoon' THEN 'afternoon' ELSE 'morning' END AS slot
   FROM ends e JOIN fc f ON f.date = e.d AND f.phone = e.callerNumber
-),
+)
+"""
+
+RECORD_OUTCOME_SQL = f"""
+WITH {_SLOTTED_SQL},
 win AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY d, callerNumber, slot ORDER BY received_at DESC, event_id DESC) AS rn
@@ -514,6 +543,13 @@ SELECT c.uuid, w.slot, (w.st IS DISTINCT FROM 'NotAnswered') AS answer, w.st AS
 FROM win w JOIN calls c ON c.actual_call AND c.date = w.d AND c.phone = w.callerNumber
 """
 
+OUTCOME_HISTORY_SQL = f"""
+WITH {_SLOTTED_SQL}
+SELECT c.uuid, w.slot, w.event_id, (w.st IS DISTINCT FROM 'NotAnswered') AS answer, w.st AS endstatus, w.duration, w.received_at AS valid_from,
+       lead(w.received_at) OVER (PARTITION BY c.uuid, w.slot ORDER BY w.received_at, w.event_id) AS valid_to
+FROM (SELECT DISTINCT * FROM slotted) w JOIN calls c ON c.actual_call AND c.date = w.d AND c.phone = w.callerNumber
+"""
+
 UNAPPLIED_OUTCOMES_SQL = f"""
 SELECT * FROM (
   SELECT DISTINCT event_id, {_BD_SQL} AS business_date, received_at, callerNumber, callSessionState, durationInSeconds, sessionId,

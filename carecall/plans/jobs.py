@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from carecall.config import DEFAULT_CONFIG, OutreachConfig, as_date
 from carecall.operators import callbacks as cb
 from carecall.operators import (
-    cohorts, dispatch, households, journey, ledger, lookups, model, patients, planning, refresh, reports, sessions, trial,
+    cohorts, dispatch, households, journey, ledger, lookups, model, outages, patients, planning, refresh, release,
+    reports, risk, sessions, trial,
 )
 from carecall.session import run_folder
 from carecall.sources import audio, receipts
@@ -304,6 +305,10 @@ def trial_dropout_effect(spark: SparkSession, tables: str) -> DataFrame:
     return trial.trial_dropout_effect(s.read("patients"), s.read("assignments"), household_clusters(spark, tables))
 
 
+def trial_release(spark: SparkSession, tables: str, secret: bytes | None = None) -> DataFrame:
+    return release.trial_release(trial_exposure(spark, tables), household_clusters(spark, tables), secret)
+
+
 def reminder_attendance(spark: SparkSession, tables: str) -> DataFrame:
     return trial.reminder_attendance(_store(spark, tables).read("calls"))
 
@@ -345,6 +350,11 @@ def answer_propensity_model(spark: SparkSession, tables: str, cutoff: str = "202
     return result.scores
 
 
+def dropout_risk(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return risk.dropout_risk(s.read("patients"), s.read("enrolments"), s.read("assignments"), s.read("calls"))
+
+
 def sql_source(spark: SparkSession, tables: str, query_file: str | None = "reminder_cohort.sql",
                query_text: str | None = None, as_of: str = "2024-03-18") -> DataFrame:
     """Run SQL over the registered tables; by default the reminder cohort as a SQL file."""
@@ -366,6 +376,16 @@ def message_play_report(spark: SparkSession, tables: str) -> DataFrame:
     return reports.message_play_report(_store(spark, tables).read("calls"))
 
 
+def dial_outages(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return outages.dial_outages(s.read("dial_receipts"), s.read("callbacks"))
+
+
+def outcome_history(spark: SparkSession, tables: str) -> DataFrame:
+    s = _store(spark, tables)
+    return cb.outcome_history(s.read("calls"), s.read("callbacks"))
+
+
 def dispatch_latency(spark: SparkSession, tables: str) -> DataFrame:
     s = _store(spark, tables)
     return reports.dispatch_latency(s.read("dial_receipts"), s.read("callbacks"))
