@@ -48,3 +48,23 @@ def last_minima(values: np.ndarray, width: int) -> np.ndarray:
     behind = np.minimum.accumulate(keys[:, ::-1], axis=1)[:, ::-1].reshape(-1)
     lowest = np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
     return len(values) - (lowest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+
+
+def suffix_ranks(data: np.ndarray, size: int) -> np.ndarray:
+    """The place of every suffix among all in sorted order, by its first ``size`` bytes; equal strings share a place.
+
+    Ranks of short strings are joined into ranks of strings twice as long, as in building a suffix array by doubling.
+    """
+    if len(data) < size:
+        return np.zeros(0, np.int64)
+    width, ends = min(size, 8), len(data) - min(size, 8) + 1
+    key = np.zeros(ends, np.uint64)
+    for k in range(width):
+        key = (key << np.uint64(8)) | data[k : k + ends]
+    while True:
+        ranks = np.unique(key, return_inverse=True)[1]
+        if width == size:
+            return ranks
+        step = min(width, size - width)
+        key = (ranks[: len(ranks) - step].astype(np.uint64) << np.uint64(32)) | ranks[step:].astype(np.uint64)
+        width += step

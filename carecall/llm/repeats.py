@@ -4,8 +4,8 @@ A rolling hash cuts texts into phrases at triggers (see ``phrases``). Every wind
 one trigger, so the corpus parses into contexts: a trigger with all bytes of its windows. Equal windows
 have equal triggers. So a trigger string that stands once settles all its windows, and so does a
 context that stands twice. What is left are the places where repeats begin and end: different contexts of one
-trigger string. Only there are single windows compared, ordered by their hashes like suffixes of the
-dictionary, one context for each distinct one.
+trigger string. They form a dictionary that holds each distinct context once. Its suffixes are sorted for each
+trigger string, and suffixes that share their first 200 bytes are repeats.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecall.llm.phrases import TRIGGER, RollingHash, last_minima
+from carecall.llm.phrases import TRIGGER, RollingHash, last_minima, suffix_ranks
 from carecall.llm.shingles import mix, slices, text_bytes
 from carecall.plans.store import stage
 
@@ -26,7 +26,7 @@ WINDOW = 200
 #: Bits of the filter that names the contexts to read again; its size does not grow with the data.
 FILTER_BITS = 1 << 26
 #: Contexts of one trigger string that a task may hold; those of more common ones are counted by Spark.
-HELD_CONTEXTS = 20_000
+HELD_CONTEXTS = 5_000
 
 
 def _contexts(batch: pa.RecordBatch, window: int) -> Iterator[dict]:
@@ -94,14 +94,11 @@ def _read_again(window: int, marked: np.ndarray):
     return run
 
 
-def _windows(batch: pa.RecordBatch | pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, place in the row and hash of every window of the contexts."""
-    data, bounds = text_bytes(batch.column("bytes"))
+def _windows(bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and place in the row of every window of the contexts."""
     sizes = np.diff(bounds) - window + 1
     row = np.repeat(np.arange(len(sizes)), sizes)
-    place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at = bounds[row] + place
-    return row, place, RollingHash(data)(at, at + window)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 def _runs(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
@@ -115,11 +112,10 @@ def _repeated_windows(window: int):
     """Runs of windows that stand in two contexts; the contexts come sorted by trigger string."""
 
     def settle(table: pa.Table) -> pa.RecordBatch:
-        row, place, hashes = _windows(table, window)
-        order = np.argsort(hashes)
-        same = hashes[order][1:] == hashes[order][:-1]
-        hit = np.zeros(len(hashes), bool)
-        hit[order[1:][same]] = hit[order[:-1][same]] = True
+        data, bounds = text_bytes(table.column("bytes"))
+        row, place = _windows(bounds, window)
+        ranks = suffix_ranks(data, window)[bounds[row] + place]
+        hit = np.bincount(ranks)[ranks] > 1 if len(ranks) else np.zeros(0, bool)
         return _runs(table.column("doc").to_numpy()[row[hit]], table.column("start").to_numpy()[row[hit]] + place[hit])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +139,9 @@ def _repeated_windows(window: int):
 def _list_windows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, place, hashes = _windows(batch, window)
+            data, bounds = text_bytes(batch.column("bytes"))
+            row, place = _windows(bounds, window)
+            hashes = RollingHash(data)(bounds[row] + place, bounds[row] + place + window)
             doc, start = batch.column("doc").to_numpy()[row], batch.column("start").to_numpy()[row] + place
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(doc), pa.array(start)], ["window", "doc", "start"])
 
@@ -180,8 +178,8 @@ def repeated_runs(spark: SparkSession, texts: DataFrame, window: int = WINDOW) -
     ends = few.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_windows(window), schema)
     if many is not None:
         listed = many.mapInArrow(_list_windows(window), "window long, doc long, start long")
-        count = F.count("*").over(Window.partitionBy("window"))
-        ends = ends.unionByName(listed.withColumn("n", count).where("n > 1").select("doc", "start", F.lit(1).cast("long").alias("size")))
+        again = listed.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+        ends = ends.unionByName(listed.join(again, "window").select("doc", "start", F.lit(1).cast("long").alias("size")))
     return whole.unionByName(ends)
 
 
