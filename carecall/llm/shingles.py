@@ -16,7 +16,7 @@ import pyarrow as pa
 WORDS = 5
 #: Bits kept of each shingle's hash; the bits above hold the text's place in its slice.
 HASH_BITS = 48
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
