@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from carecall.config import DEFAULT_CONFIG, OutreachConfig
 from carecall.functions.events import is_exactly
-from carecall.functions.time import flip_instant
 from carecall.operators import callbacks as cb
 from carecall.operators import dispatch
 
@@ -18,34 +17,33 @@ def call_journey(
     """One row per attempt (every actual call, and again for its retry): how far it got, what was played, how it ended.
 
     ``result`` is the first that holds: delivered, cut_short (a message was chosen, but the call did not complete),
-    rejected (the number had several calls that day), no_connect, not_queued, not_dialled. Dispatch, message and end of
-    an attempt are stacked and merged in one aggregation. Rejected events name no row, so they are looked up by date and
-    number.
+    rejected (the number had several calls that day), no_connect, not_queued, not_dialled. The attempts themselves and
+    their dispatch, message, rejection and end are stacked and merged in one aggregation.
     """
     queue = dispatch.reconcile_dispatch(calls, receipts).select("uuid", "slot", F.lit(True).alias("sent"), "at_queued")
-    matches = cb.connect_matches(callbacks, calls, catalog, config)
-    audio = cb.latest_messages(matches, config).select("uuid", "slot", F.struct("audio_file_name", "audio_file_existed").alias("message"))
-    ends = cb.record_outcome(calls, callbacks, config).select("uuid", "slot", F.struct("endstatus").alias("ended"))
-    steps = queue.unionByName(audio, allowMissingColumns=True).unionByName(ends, allowMissingColumns=True)
-    merged = steps.groupBy("uuid", "slot").agg(*[F.max(c).alias(c) for c in ("sent", "at_queued", "message", "ended")])
-
-    late = F.col("received_at") >= flip_instant("business_date", config.flip_hour_utc)
-    rejected = matches.where("reason = 'ambiguous'").groupBy(F.col("business_date").alias("date"), F.col("callerNumber").alias("phone")).agg(
-        F.bool_or(~late).alias("early_reject"), F.bool_or(late).alias("late_reject")
+    audio = cb.record_audio(callbacks, calls, catalog, config).select(
+        "uuid", "slot", F.struct("audio_file_name", "audio_file_existed").alias("message")
     )
+    ends = cb.record_outcome(calls, callbacks, config).select("uuid", "slot", F.struct("endstatus").alias("ended"))
+    planned = calls.where(F.col("actual_call"))
+    clashes = cb.number_connects(callbacks, calls, config).where("n_actual > 1").select("date", "phone", "early", "late")
+    rejected = clashes.join(planned.select("uuid", "date", "phone", "curr_call"), ["date", "phone"]).select(
+        "uuid", cb.slot_events("curr_call").alias("s")
+    ).select("uuid", "s.slot", F.lit(True).alias("turned_away"))
     retried = is_exactly("curr_call", "afternoon")
-    attempts = calls.where(F.col("actual_call")).select(
-        "uuid", "date", "phone", retried.alias("retried"),
-        F.explode(F.when(retried, F.array(F.lit("morning"), F.lit("afternoon"))).otherwise(F.array(F.lit("morning")))).alias("slot"),
+    attempts = planned.select(
+        "uuid", "date", F.explode(F.when(retried, F.array(F.lit("morning"), F.lit("afternoon"))).otherwise(F.array(F.lit("morning")))).alias("slot")
     )
-    rows = attempts.join(merged, ["uuid", "slot"], "left").join(rejected, ["date", "phone"], "left")
-    in_morning = F.col("early_reject") | (F.col("late_reject") & ~F.col("retried"))
-    turned_away = F.when(F.col("slot") == "morning", in_morning).otherwise(F.col("late_reject"))
+    steps = attempts
+    for step in (queue, audio, ends, rejected):
+        steps = steps.unionByName(step, allowMissingColumns=True)
+    found = ("date", "sent", "at_queued", "message", "ended", "turned_away")
+    rows = steps.groupBy("uuid", "slot").agg(*[F.max(c).alias(c) for c in found]).where(F.col("date").isNotNull())
     played = F.col("message").isNotNull()
     result = (
         F.when(played & is_exactly("ended.endstatus", config.completed_status), "delivered")
         .when(played, "cut_short")
-        .when(turned_away, "rejected")
+        .when(F.col("turned_away"), "rejected")
         .when(F.col("ended").isNotNull() | F.col("at_queued"), "no_connect")
         .when(F.col("sent"), "not_queued")
         .otherwise("not_dialled")

@@ -143,6 +143,24 @@ def test_each_result_of_a_journey(spark):
 CANDIDATE = "as_of date, pid string, phone string, langpref string, site string, call_type string, phoneowner string"
 
 
+def test_events_are_dealt_once(spark):
+    """Joins that shuffle both sides deal the log and each reading of the ledger by date and number only once."""
+    no_rows = spark.sparkContext.emptyRDD()  # unlike an empty list, it does not let the planner drop the whole plan
+    calls, log = (spark.createDataFrame(no_rows, schema) for schema in (LEDGER_SCHEMA, CALLBACK_SCHEMA))
+    catalog = spark.createDataFrame(no_rows, "name string")
+    small = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(small)
+    spark.conf.set(small, -1)
+    try:
+        deals = [
+            df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+            for df in (cb.record_audio(log, calls, catalog), cb.record_outcome(calls, log))
+        ]
+    finally:
+        spark.conf.set(small, before)
+    assert deals == [3, 3]  # one of the first is the catalogue's
+
+
 def test_one_call_per_dialled_number_and_date(spark):
     rows = [
         (DAY, "p1", "0801", "hausa", "kuri", "wk1", "own"), (DAY, "p2", "801", "hausa", "kuri", "drop", "own"), (DAY, "p3", "801", None, "kuri", "drop", "own"),
