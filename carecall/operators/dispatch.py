@@ -108,34 +108,37 @@ def _dialled(calls: DataFrame, receipts: DataFrame) -> DataFrame:
     return covered.where((F.col("slot") == "morning") | (F.col("curr_call") == "afternoon"))
 
 
-def last_entries(receipts: DataFrame) -> DataFrame:
-    """Per (batch_id, phoneNumber) the entry with the highest position: a repeated phone's later entry counts."""
-    e = receipt_entries(receipts).where(F.col("phoneNumber").isNotNull())
-    return e.groupBy("batch_id", "phoneNumber").agg(F.max_by("status", "entry_pos").alias("status"))
+def last_requests(receipts: DataFrame) -> DataFrame:
+    """Per (date, phone, slot) the latest request that dialled the phone, with the phone's entry in it.
+
+    Greatest sent_at counts, then batch_id; of a phone's entries in a request the last one. Numbers and entries
+    are dealt by date and phone once, which serves both choices and a join with the ledger.
+    """
+    request = ["date", "slot", "batch_id", "sent_at"]
+    sent = receipts.select(*request, F.explode("numbers").alias("phone"), F.struct("errorMessage", "client_error").alias("answer"))
+    entries = receipt_entries(receipts).where(F.col("phoneNumber").isNotNull()).select(
+        *request, F.col("phoneNumber").alias("phone"), F.struct("entry_pos", "status").alias("entry")
+    )
+    dealt = sent.unionByName(entries, allowMissingColumns=True).repartition("date", "phone")
+    asked = dealt.groupBy("date", "phone", "slot", "batch_id").agg(
+        F.max("sent_at").alias("sent_at"), F.max("answer").alias("answer"), F.max("entry").alias("entry")
+    )
+    return (
+        asked.where(F.col("answer").isNotNull()).groupBy("date", "phone", "slot")
+        .agg(F.max_by(F.struct("answer", "entry"), F.struct("sent_at", "batch_id")).alias("r"))
+        .select("date", "phone", "slot", "r.answer.*", F.col("r.entry").isNotNull().alias("has_entry"), "r.entry.status")
+    )
 
 
 def reconcile_dispatch(calls: DataFrame, receipts: DataFrame) -> DataFrame:
     """Each dialled ledger row's queued flag and queue status, for every date and slot.
 
-    Each covered row takes the latest covering request of its slot (greatest
-    sent_at, then batch_id), chosen with ``max_by`` so a request sent twice
-    never duplicates rows. Entries are exploded and reduced to one per
-    (request, phone) before the join, so no entries array is copied to every
-    row it covers.
+    Each covered row takes the latest covering request of its slot. It is the same for all rows of a date and
+    phone, so it is chosen before the ledger is joined, and a request sent twice never duplicates rows.
     """
-    latest = (
-        _dialled(calls, receipts)
-        .groupBy("uuid", "slot")
-        .agg(
-            F.max_by(
-                F.struct("batch_id", "date", "phone", "errorMessage", "client_error"),
-                F.struct("sent_at", "batch_id"),
-            ).alias("r")
-        )
-        .select("uuid", "slot", "r.*")
-    )
-    entries = last_entries(receipts).withColumnRenamed("phoneNumber", "phone").withColumn("has_entry", F.lit(True))
-    j = latest.join(entries, ["batch_id", "phone"], "left")
+    rows = calls.where(F.col("actual_call")).select("uuid", "date", "phone", "curr_call")
+    j = last_requests(receipts).join(rows, ["date", "phone"])
+    j = j.where((F.col("slot") == "morning") | (F.col("curr_call") == "afternoon"))
     err = F.col("errorMessage")
     at_queued = (
         F.when(err.isNull(), F.lit(False))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carecall.operators import callbacks as cb
-from carecall.operators import journey, ledger, lookups, patients, planning, trial
+from carecall.operators import dispatch, journey, ledger, lookups, patients, planning, trial
 from carecall.operators.ledger import ConstraintViolation
 from carecall.plans import runs
 from carecall.schema import ASSIGNMENT_SCHEMA, CALLBACK_SCHEMA, LEDGER_SCHEMA, PATIENT_SCHEMA, RECEIPT_SCHEMA
@@ -143,10 +143,10 @@ def test_each_result_of_a_journey(spark):
 CANDIDATE = "as_of date, pid string, phone string, langpref string, site string, call_type string, phoneowner string"
 
 
-def test_events_are_dealt_once(spark):
-    """Joins that shuffle both sides deal the log and each reading of the ledger by date and number only once."""
+def test_events_and_receipts_are_dealt_once(spark):
+    """Joins that shuffle both sides deal the log, the receipts and each reading of the ledger by date and number only once."""
     no_rows = spark.sparkContext.emptyRDD()  # unlike an empty list, it does not let the planner drop the whole plan
-    calls, log = (spark.createDataFrame(no_rows, schema) for schema in (LEDGER_SCHEMA, CALLBACK_SCHEMA))
+    calls, receipts, log = (spark.createDataFrame(no_rows, schema) for schema in (LEDGER_SCHEMA, RECEIPT_SCHEMA, CALLBACK_SCHEMA))
     catalog = spark.createDataFrame(no_rows, "name string")
     small = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(small)
@@ -154,11 +154,11 @@ def test_events_are_dealt_once(spark):
     try:
         deals = [
             df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
-            for df in (cb.record_audio(log, calls, catalog), cb.record_outcome(calls, log))
+            for df in (cb.record_audio(log, calls, catalog), cb.record_outcome(calls, log), dispatch.reconcile_dispatch(calls, receipts))
         ]
     finally:
         spark.conf.set(small, before)
-    assert deals == [3, 3]  # one of the first is the catalogue's
+    assert deals == [3, 3, 2]  # one of the first is the catalogue's
 
 
 def test_one_call_per_dialled_number_and_date(spark):
