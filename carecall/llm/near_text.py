@@ -33,8 +33,8 @@ PIVOTS = 4
 SLACK = 0.2
 #: Bits of the filter that tells which texts may share a band; its size does not grow with the data.
 FILTER_BITS = 1 << 23
-#: Shingles counted to tell common ones from rare ones. The order they give decides the work, not the result.
-COUNTED = 1 << 20
+#: Counters that tell common shingles from rare ones; shingles share them by hash, so their number does not grow with the data.
+COUNTERS = 1 << 20
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -63,52 +63,57 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _keep_sets(marked: np.ndarray):
+def _marked_sets(batches: Iterator[pa.RecordBatch], marked: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Full sets of the texts whose id is marked in the filter."""
+    for batch in batches:
+        spot = batch.column("spot").to_numpy()
+        yield from _sets(batch.filter(pa.array((marked[spot >> 6] >> (spot & 63)) & 1 == 1)))
+
 
+def _keep_sets(marked: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spot = batch.column("spot").to_numpy()
-            near = batch.filter(pa.array((marked[spot >> 6] >> (spot & 63)) & 1 == 1))
-            for ids, values, bounds in _sets(near):
-                own = [values[a:e].tobytes() for a, e in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays([ids, _binary(own)], ["id", "shingles"])
+        for ids, values, bounds in _marked_sets(batches, marked):
+            own = [values[a:e].tobytes() for a, e in zip(bounds[:-1], bounds[1:])]
+            yield pa.RecordBatch.from_arrays([ids, _binary(own)], ["id", "shingles"])
 
     return run
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, values, _ in _sets(batch):
-            found, n = np.unique(values, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["shingle", "n"])
+def _counter(values: np.ndarray) -> np.ndarray:
+    return (values % np.uint64(COUNTERS)).astype(np.int64)
 
 
-def _rarest(marked: np.ndarray, common: np.ndarray, counts: np.ndarray, percent: int):
+def _count(marked: np.ndarray):
+    """How often the shingles of each counter stand in the marked texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for _, values, _ in _marked_sets(batches, marked):
+            np.add.at(counts, _counter(values), 1)
+        met = pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts)), pa.array(counts[counts > 0])], ["counter", "n"])
+        yield from (met.slice(at, 1 << 16) for at in range(0, len(met), 1 << 16))
+
+    return run
+
+
+def _rarest(marked: np.ndarray, counts: np.ndarray, percent: int):
     """The shingles by which a marked text can be found: its rarest, as many as a similar set may lack, and one more.
 
-    ``place`` is the shingle's rank in the text. ``common`` holds the counted shingles in order.
+    ``place`` is the shingle's rank in the text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spot = batch.column("spot").to_numpy()
-            near = batch.filter(pa.array((marked[spot >> 6] >> (spot & 63)) & 1 == 1))
-            for ids, values, bounds in _sets(near):
-                sizes = np.diff(bounds)
-                row = np.repeat(np.arange(len(sizes)), sizes)
-                seen = np.zeros(len(values), np.int64)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, values), len(common) - 1)
-                    seen = np.where(common[at] == values, counts[at], 0)
-                order = np.lexsort((values, seen, row))
-                place = np.arange(len(values)) - bounds[:-1][row]
-                first = place <= (sizes - -(-percent * sizes // 100))[row]
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(row[first])), pa.array(sizes[row[first]]), pa.array(place[first]),
-                     pa.array(values[order][first].view(np.int64))],
-                    ["id", "size", "place", "shingle"],
-                )
+        for ids, values, bounds in _marked_sets(batches, marked):
+            sizes = np.diff(bounds)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((values, counts[_counter(values)], row))
+            place = np.arange(len(values)) - bounds[:-1][row]
+            first = place <= (sizes - -(-percent * sizes // 100))[row]
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(row[first])), pa.array(sizes[row[first]]), pa.array(place[first]),
+                 pa.array(values[order][first].view(np.int64))],
+                ["id", "size", "place", "shingle"],
+            )
 
     return run
 
@@ -194,18 +199,12 @@ def _similar_pairs(spark: SparkSession, texts: DataFrame, unsettled: DataFrame,
         return unsettled.select(F.col("id").alias("a"), F.col("id").alias("b"))
     marked = _mark(unsettled)
     spots = texts.where("id is not null").withColumn("spot", _spot("id"))
-    chosen = texts.join(unsettled, "id", "left_semi")
-    words = chosen.agg(F.sum(F.length("text"))).first()[0] // 6
-    counted = (
-        chosen.where(F.pmod(F.xxhash64("id", F.lit("count")), F.lit(max(1, words // COUNTED))) == 0).select("id", "text")
-        .mapInArrow(_count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
-    )
-    common, counts = counted.column("shingle").to_numpy().view(np.uint64), counted.column("n").to_numpy()
-    order = np.argsort(common)
+    found = spots.mapInArrow(_count(marked), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)  # 8 MB, whatever the number of rows
+    counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
     keys = stage(
         spark,
-        spots.mapInArrow(_rarest(marked, common[order], counts[order], percent), f"id {kind}, size long, place long, shingle long")
-        .join(unsettled, "id"),
+        spots.mapInArrow(_rarest(marked, counts, percent), f"id {kind}, size long, place long, shingle long").join(unsettled, "id"),
         "near_text",
     )
     # the smaller set of a pair needs fewer keys, as the larger one must share more with it

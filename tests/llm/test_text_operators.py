@@ -7,9 +7,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from carecall.llm import huffman, mixing, phrases, repeats
+from carecall.llm import huffman, mixing, near_text, phrases, repeats
 from carecall.llm.exact_copies import exact_copies
 from carecall.llm.mixing import mix_shares
 from carecall.llm.near_text import near_duplicates
@@ -64,6 +65,17 @@ def test_pairs_inside_a_large_family_are_linked(spark):
     assert found == {i: i - i % 2 for i, _ in rows}
 
 
+def test_shingles_of_all_marked_texts_are_counted():
+    """Made-up texts in many batches: each marked one has all its shingles in the counts."""
+    spots = np.arange(60) % 20 * 5
+    marked = np.array([-1, 0])  # the first 64 of 128 places
+    batches = [pa.RecordBatch.from_pydict({"id": [i], "text": [words(i, 1000)], "spot": [spots[i]]}) for i in range(60)]
+    counts = Counter()
+    for batch in near_text._count(marked)(iter(batches)):
+        counts.update(dict(zip(*(batch.column(c).to_pylist() for c in ("counter", "n")))))
+    assert sum(counts.values()) == 996 * int((spots < 64).sum())
+
+
 def test_exact_copies_match_a_plain_grouping(spark, docs, texts):
     bare = {i: re.sub(r"[\x20\x09-\x0D]", "", t or "") for i, t in texts}
     keep = {i: min((j for j in bare if bare[j] == bare[i]), key=lambda j: (-len(dict(texts)[j] or ""), j)) for i in bare}
