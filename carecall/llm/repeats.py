@@ -19,12 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecall.llm.phrases import TRIGGER, RollingHash, last_minima, suffix_ranks
-from carecall.llm.shingles import mix, slices, text_bytes
+from carecall.llm.shingles import SLICE_BYTES, mix, slices, text_bytes
 from carecall.plans.store import stage
 
 WINDOW = 200
-#: Bits of the filter that names the contexts to read again; its size does not grow with the data.
-FILTER_BITS = 1 << 26
 #: Contexts of one trigger string that a task may hold; those of more common ones are counted by Spark.
 HELD_CONTEXTS = 5_000
 
@@ -51,7 +49,6 @@ def _contexts(batch: pa.RecordBatch, window: int) -> Iterator[dict]:
             "key": rolling(trigger, trigger + TRIGGER).view(np.int64),
             "context": (rolling(first, last + window) ^ shape).view(np.int64),
             "doc": docs[a + row[first]], "start": first - bounds[row[first]], "size": size,
-            "part": part, "at": first,
         }
 
 
@@ -64,30 +61,20 @@ def _parse(window: int, columns: list[str]):
     return run
 
 
-def _spots(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    spots = mix(doc.astype(np.int64).view(np.uint64) + start.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return (spots % np.uint64(FILTER_BITS)).astype(np.int64)
-
-
-def _filter_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spots = _spots(batch.column("doc").to_numpy(), batch.column("start").to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array(spots >> 6), pa.array(np.int64(1) << (spots & 63))], ["word", "bit"])
-
-
-def _read_again(window: int, marked: np.ndarray):
-    """The bytes of the marked contexts. A context that the filter names by chance does no harm: its
-    windows stand where they stand, and none is given twice."""
+def _cut_contexts(window: int):
+    """The bytes of the contexts listed for each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for found in _contexts(batch, window):
-                spots = _spots(found["doc"], found["start"])
-                picked = np.flatnonzero((marked[spots >> 6] >> (spots & 63)) & 1)
-                text = found["part"].tobytes()
-                own = [text[a : a + n + window - 1] for a, n in zip(found["at"][picked], found["size"][picked])]
+            data, offsets = text_bytes(batch.column("text"))
+            for a, e in slices(offsets):
+                listed = batch.column("contexts").slice(a, e - a)
+                row, found = listed.value_parent_indices().to_numpy(), listed.flatten()
+                key, start, size = (found.field(c) for c in ("key", "start", "size"))
+                first = offsets[a:e][row] + start.to_numpy()
+                own = [data[i:j].tobytes() for i, j in zip(first, first + size.to_numpy() + window - 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(found[c][picked]) for c in ("key", "doc", "start")), pa.array(own, pa.binary())],
+                    [key, batch.column("doc").slice(a, e - a).take(pa.array(row)), start, pa.array(own, pa.binary())],
                     ["key", "doc", "start", "bytes"],
                 )
 
@@ -108,15 +95,26 @@ def _runs(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(start[new]), pa.array(size)], ["doc", "start", "size"])
 
 
+def _by_trigger(keys: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``SLICE_BYTES`` that hold all contexts of their trigger strings; few suffixes sort faster than many."""
+    ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys))
+    part = bounds[ends] // SLICE_BYTES
+    cuts = ends[np.append(part[1:] != part[:-1], True)].tolist()
+    return zip([0, *cuts], cuts)
+
+
 def _repeated_windows(window: int):
     """Runs of windows that stand in two contexts; the contexts come sorted by trigger string."""
 
-    def settle(table: pa.Table) -> pa.RecordBatch:
+    def settle(table: pa.Table) -> Iterator[pa.RecordBatch]:
         data, bounds = text_bytes(table.column("bytes"))
-        row, place = _windows(bounds, window)
-        ranks = suffix_ranks(data, window)[bounds[row] + place]
-        hit = np.bincount(ranks)[ranks] > 1 if len(ranks) else np.zeros(0, bool)
-        return _runs(table.column("doc").to_numpy()[row[hit]], table.column("start").to_numpy()[row[hit]] + place[hit])
+        docs, starts = table.column("doc").to_numpy(), table.column("start").to_numpy()
+        for a, e in _by_trigger(table.column("key").to_numpy(), bounds):
+            own = bounds[a : e + 1] - bounds[a]
+            row, place = _windows(own, window)
+            ranks = suffix_ranks(data[bounds[a] : bounds[e]], window)[own[row] + place]
+            hit = np.bincount(ranks)[ranks] > 1
+            yield _runs(docs[a + row[hit]], starts[a + row[hit]] + place[hit])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -124,14 +122,14 @@ def _repeated_windows(window: int):
             keys = batch.column("key").to_numpy()
             cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
             if cut:  # all contexts of the earlier trigger strings are here
-                yield settle(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                yield from settle(pa.Table.from_batches([*held, batch.slice(0, cut)]))
                 held = []
             elif held and len(keys) and held[-1].column("key")[0].as_py() != keys[0]:
-                yield settle(pa.Table.from_batches(held))
+                yield from settle(pa.Table.from_batches(held))
                 held = []
             held.append(batch.slice(cut))
         if held:
-            yield settle(pa.Table.from_batches(held))
+            yield from settle(pa.Table.from_batches(held))
 
     return run
 
@@ -159,15 +157,15 @@ def repeated_runs(spark: SparkSession, texts: DataFrame, window: int = WINDOW) -
     parsed = texts.mapInArrow(_parse(window, columns), "key long, context long, doc long, start long, size long")
     repeated = stage(spark, parsed.join(keys, "key"), "repeats")
     classes = stage(
-        spark, repeated.groupBy("key", "context").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start")).alias("at")), "repeats"
+        spark, repeated.groupBy("key", "context").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "size")).alias("at")), "repeats"
     )
     whole = repeated.join(classes.where("copies > 1").select("key", "context"), ["key", "context"]).select("doc", "start", "size")
     mixed = stage(spark, classes.groupBy("key").agg(F.count("*").alias("contexts")).where("contexts > 1"), "repeats")
-    open_ends = classes.join(mixed, "key").select("at.doc", "at.start")
-    words = open_ends.mapInArrow(_filter_words, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    marked = np.zeros(FILTER_BITS >> 6, np.int64)  # 8 MB, whatever the number of rows
-    marked[words["word"].to_numpy(np.int64)] = words["bits"]
-    contexts = texts.mapInArrow(_read_again(window, marked), "key long, doc long, start long, bytes binary")
+    # only these contexts are read again, so the work keeps to their number however many others the texts hold
+    open_ends = classes.join(mixed, "key").groupBy("at.doc").agg(F.collect_list(F.struct("key", "at.start", "at.size")).alias("contexts"))
+    contexts = texts.join(open_ends, "doc").select("doc", "text", "contexts").mapInArrow(
+        _cut_contexts(window), "key long, doc long, start long, bytes binary"
+    )
     common = mixed.where(F.col("contexts") > HELD_CONTEXTS).select("key")
     if common.isEmpty():
         few, many = contexts, None

@@ -130,6 +130,21 @@ def test_repeats_match_a_count_of_all_windows(spark, docs, texts, monkeypatch, h
         assert r.n_removed == gone.sum() and r.n_spans == len(r.spans)
 
 
+def test_suffixes_are_sorted_a_few_trigger_strings_at_a_time(monkeypatch):
+    """Random bytes as contexts, each of which stands twice under its own trigger string, and once more under another one."""
+    rng, window, sorted_bytes = np.random.default_rng(7), 60, []
+    ranks = repeats.suffix_ranks
+    monkeypatch.setattr(repeats, "suffix_ranks", lambda data, size: sorted_bytes.append(len(data)) or ranks(data, size))
+    own = [rng.integers(0, 256, 100).astype(np.uint8).tobytes() for _ in range(4000)]
+    rows = [(k, k, own[k // 2]) for k in range(8000)] + [(8000 + k, 8000 + k, own[k]) for k in range(4000)]
+    batch = pa.RecordBatch.from_pydict({
+        "key": [k // 2 if k < 8000 else k for k, _, _ in rows], "doc": [d for _, d, _ in rows], "start": [0] * len(rows), "bytes": [b for _, _, b in rows],
+    })
+    found = [r for b in repeats._repeated_windows(window)(iter([batch])) for r in b.to_pylist()]
+    assert {r["doc"]: (r["start"], r["size"]) for r in found if r["doc"] < 8000} == dict.fromkeys(range(8000), (0, 41))
+    assert sum(sorted_bytes) == 100 * len(rows) and max(sorted_bytes) < 2 * repeats.SLICE_BYTES
+
+
 def test_token_files_give_back_the_library_s_ids(spark, docs, texts):
     from tokenizers import Tokenizer
 
