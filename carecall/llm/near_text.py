@@ -96,17 +96,17 @@ def _count(marked: np.ndarray):
     return run
 
 
-def _rarest(marked: np.ndarray, counts: np.ndarray, percent: int):
+def _rarest(marked: np.ndarray, common: np.ndarray, percent: int):
     """The shingles by which a marked text can be found: its rarest, as many as a similar set may lack, and one more.
 
-    ``place`` is the shingle's rank in the text.
+    ``place`` is the shingle's rank in the text; ``common`` tells for each counter how common its shingles are.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, values, bounds in _marked_sets(batches, marked):
             sizes = np.diff(bounds)
             row = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((values, counts[_counter(values)], row))
+            order = np.lexsort((values, common[_counter(values)], row))
             place = np.arange(len(values)) - bounds[:-1][row]
             first = place <= (sizes - -(-percent * sizes // 100))[row]
             yield pa.RecordBatch.from_arrays(
@@ -202,9 +202,10 @@ def _similar_pairs(spark: SparkSession, texts: DataFrame, unsettled: DataFrame,
     found = spots.mapInArrow(_count(marked), "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNTERS, np.int64)  # 8 MB, whatever the number of rows
     counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
+    common = np.minimum(8 * np.log2(counts + 1), 255).astype(np.uint8)  # one byte each, as every Python worker gets them
     keys = stage(
         spark,
-        spots.mapInArrow(_rarest(marked, counts, percent), f"id {kind}, size long, place long, shingle long").join(unsettled, "id"),
+        spots.mapInArrow(_rarest(marked, common, percent), f"id {kind}, size long, place long, shingle long").join(unsettled, "id"),
         "near_text",
     )
     # the smaller set of a pair needs fewer keys, as the larger one must share more with it

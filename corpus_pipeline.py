@@ -3,7 +3,8 @@
 ``STAGES`` lists the steps in order. Each takes the session, the documents that the step before it kept and the
 folder of the tables; its result is stored before the next one reads it. The numbers of the rows that a step
 drops or takes are stored too, so Spark knows their size before it joins them to the texts: it sends a small
-list to the texts, and shuffles the texts only for one above its broadcast limit.
+list to the texts, and shuffles the texts only for one above its broadcast limit. What a step stored on the way to
+its result is removed once the result is there.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from carecall.llm.mixing import mix_sources
 from carecall.llm.near_text import near_duplicates
 from carecall.llm.toxicity import build_index, drop_toxic
 from carecall.llm.word_bpe import encode_words
-from carecall.plans.store import stage
+from carecall.plans.store import stage, stage_result
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
@@ -33,20 +34,21 @@ def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that do not read like labelled toxic ones; null and empty texts stay."""
     with small_batches(spark):  # memory that Python and Arrow once took for large batches would be missing in later stages
-        return stage(spark, drop_toxic(docs, build_index(spark, docs, spark.read.parquet(f"{folder}/labels.parquet"))), "pipeline")
+        labels = spark.read.parquet(f"{folder}/labels.parquet")
+        return stage_result(spark, lambda: drop_toxic(docs, build_index(spark, docs, labels)), "pipeline")
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that is equal but for white space."""
     rows, row = _numbered(spark, docs)
-    copies = stage(spark, exact_copies(spark, rows, id_column=row).where("not kept").select(row), "pipeline")
+    copies = stage_result(spark, lambda: exact_copies(spark, rows, id_column=row).where("not kept").select(row), "pipeline")
     return rows.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     rows, row = _numbered(spark, docs)
-    copies = stage(spark, near_duplicates(spark, rows, id_column=row).where("not kept").select(row), "pipeline")
+    copies = stage_result(spark, lambda: near_duplicates(spark, rows, id_column=row).where("not kept").select(row), "pipeline")
     return rows.join(copies, row, "left_anti").select(*docs.columns)
 
 
@@ -54,10 +56,13 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix reads them; one that the end of its source's share cuts counts if at
     least half of it is read."""
     rows, row = _numbered(spark, docs)
-    sizes, pieces = mix_sources(spark, rows, id_column=row)
-    read = pieces.groupBy("row", "pass").agg(F.sum("words").alias("words")).join(sizes.select("row", "id", "size"), "row")
-    taken = stage(spark, read.where("2 * words >= size").select(F.col("id").alias(row)), "pipeline")
-    return rows.join(taken, row).select(*docs.columns)
+
+    def taken() -> DataFrame:
+        sizes, pieces = mix_sources(spark, rows, id_column=row)
+        read = pieces.groupBy("row", "pass").agg(F.sum("words").alias("words")).join(sizes.select("row", "id", "size"), "row")
+        return read.where("2 * words >= size").select(F.col("id").alias(row))
+
+    return rows.join(stage_result(spark, taken, "pipeline"), row).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -74,9 +79,14 @@ STAGES = [
 ]
 
 
+def _after(spark: SparkSession, folder: str, steps: list) -> DataFrame:
+    """The documents that the given steps leave; each result is removed once the next one is stored."""
+    if not steps:
+        return spark.read.parquet(f"{folder}/documents.parquet")
+    *earlier, (name, step) = steps
+    return stage_result(spark, lambda: step(spark, _after(spark, folder, earlier), folder), name.replace(" ", "_"))
+
+
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of a folder."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, step in STAGES[:-1]:
-        docs = stage(spark, step(spark, docs, folder), name.replace(" ", "_"))
-    return STAGES[-1][1](spark, docs, folder)
+    return STAGES[-1][1](spark, _after(spark, folder, STAGES[:-1]), folder)

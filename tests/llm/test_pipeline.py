@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import corpus_pipeline as pipeline
+from carecall.plans.store import stage, stage_result
 
 SCHEMA = "doc_id long, text string, source string, _row string"
 LONG = " ".join(f"word{i}" for i in range(200))
@@ -37,6 +39,21 @@ def test_near_copies_leave_one_row_of_each_group(spark):
     assert texts[None] == 2 and texts["quite other words stand here"] == 1 and sum(texts.values()) == 4
 
 
+def test_only_results_stay_stored(spark):
+    """The first table is needed until the result is written, and goes with everything else that was staged on the way."""
+    def make():
+        numbers = stage(spark, spark.range(10), "test")
+        inner = stage_result(spark, lambda: stage(spark, numbers.where("id > 2"), "test").where("id > 4"), "test")
+        staged.extend([numbers, inner])
+        return inner.where("id > 6")
+
+    staged = []
+    result = stage_result(spark, make, "test")
+    assert sorted(r.id for r in result.collect()) == [7, 8, 9]
+    folders = [os.path.dirname(df.inputFiles()[0].removeprefix("file://")) for df in (*staged, result)]
+    assert [os.path.exists(f) for f in folders] == [False, False, True]
+
+
 def test_mix_returns_whole_rows_and_repeats_small_sources(spark):
     docs = spark.createDataFrame([(i, f"{LONG} {i}", "a" if i % 4 == 0 else "b", "n") for i in range(40)], SCHEMA)
     mixed = _rows(pipeline.mix(spark, docs, ""))
