@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,6 +23,11 @@ from pyspark.sql import functions as F
 KNOWN_PIECES = 1 << 18
 
 
+def _joined(parts: list[tuple[bytes, str]]) -> tuple[bytes, str]:
+    """Ids and decoded text of parts in a row; parts without ids leave no space."""
+    return b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts if p[0]])
+
+
 class WordCodec:
     """Encodes like the tokenizer file's own model, and decodes; the file names an end-of-word suffix."""
 
@@ -39,12 +45,13 @@ class WordCodec:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.ranks = {(a, b): i for i, (a, b) in enumerate(pairs)}
         bare = (t.removesuffix(self.end) if self.end else t for t in self.ids)
-        self.joined = {t[i : i + 2] for t in bare for i in range(len(t) - 1)}
+        self.joined = {pair for t in bare for pair in zip(t, t[1:])}
         self.forget()
 
     def forget(self) -> None:
         """Free the remembered results; the process may run other jobs' tasks next."""
-        self.fragments: dict[tuple[str, bool], list[int]] = {}
+        self.inner: dict[str, tuple[bytes, str]] = {}  # fragments that stand before a cut
+        self.words: dict[str, tuple[bytes, str]] = {}  # whole words, and fragments that end one
         self.pieces: dict[str, tuple[bytes, str]] = {"": (b"", "")}
 
     def _merge(self, fragment: str, last: bool) -> list[int]:
@@ -70,29 +77,55 @@ class WordCodec:
             parts = merged
         return [self.ids[p] for p in parts if p in self.ids]
 
-    def _word(self, word: str) -> list[int]:
-        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined), len(word)]
-        out = []
-        for a, b in zip(cuts, cuts[1:]):
-            key = word[a:b], b == len(word)
-            if key not in self.fragments:
-                if len(self.fragments) >= KNOWN_PIECES:
-                    self.fragments.clear()
-                self.fragments[key] = self._merge(*key)
-            out += self.fragments[key]
-        return out
-
-    def _piece(self, piece: str) -> tuple[bytes, str]:
-        words = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(piece))
-        ids = [i for word, _ in words for i in self._word(word)]
-        found = np.array(ids, "<u4").tobytes(), self.decode(ids)
-        if len(self.pieces) < KNOWN_PIECES:  # frequent pieces come early
-            self.pieces[piece] = found
+    def _fragment(self, fragment: str, last: bool) -> tuple[bytes, str]:
+        known = self.words if last else self.inner
+        found = known.get(fragment)
+        if found is None:
+            ids = self._merge(fragment, last)
+            found = array("I", ids).tobytes(), self.decode(ids)
+            self._keep(known, fragment, found)
+        return found
+
+    def _keep(self, known: dict[str, tuple[bytes, str]], text: str, found: tuple[bytes, str]) -> None:
+        if len(known) >= KNOWN_PIECES:
+            known.clear()
+        known[text] = found
+
+    def _word(self, word: str) -> tuple[bytes, str]:
+        found = self.words.get(word)
+        if found is None:
+            cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.joined]
+            if not cuts:
+                return self._fragment(word, True)
+            found = _joined([self._fragment(word[a:b], b == len(word)) for a, b in zip([0, *cuts], [*cuts, len(word)])])
+            self._keep(self.words, word, found)
+        return found
+
+    def _learn(self, pieces: list[str]) -> dict[str, tuple[bytes, str]]:
+        """Results of new pieces, which are normalised and split into words together."""
+        text = " ".join(pieces)
+        if len(pieces) > 1 and text.split() != pieces:  # other white space in a piece would blur where it ends
+            half = len(pieces) // 2
+            return self._learn(pieces[:half]) | self._learn(pieces[half:])
+        text = self.normalizer.normalize_str(text)
+        words = self.splitter.pre_tokenize_str(text)
+        found, at, end = {}, 0, 0
+        for piece, normal in zip(pieces, text.split(" ") if len(pieces) > 1 else [text], strict=True):
+            end += len(normal) + 1
+            parts = []
+            while at < len(words) and words[at][1][0] < end:
+                parts.append(self._word(words[at][0]))
+                at += 1
+            found[piece] = parts[0] if len(parts) == 1 else _joined(parts)
         return found
 
     def _plain(self, text: str) -> list[tuple[bytes, str]]:
-        known = self.pieces
-        return [known.get(p) or self._piece(p) for p in text.replace("\n", " ").split(" ")]
+        pieces, known = text.replace("\n", " ").split(" "), self.pieces
+        new = list(set(pieces).difference(known))
+        found = self._learn(new) if new else {}
+        if len(known) < KNOWN_PIECES:  # frequent pieces come early
+            known |= found
+        return [known.get(p) or found[p] for p in pieces]
 
     def encode_and_decode(self, text: str) -> tuple[bytes, str]:
         """The ids as little-endian unsigned 32-bit integers, and the text they decode to."""
@@ -103,7 +136,7 @@ class WordCodec:
             if name:
                 parts.append((np.array([self.special[name]], "<u4").tobytes(), name))
             text = text[at + len(name) :]
-        return b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts if p[0]])
+        return _joined(parts)
 
     def decode(self, ids: list[int]) -> str:
         """Tokens as they stand in the vocabulary, with a space between."""

@@ -5,6 +5,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from carecall.llm.near_text import near_duplicates
 from carecall.llm.repeats import remove_repeats
 from carecall.llm.token_files import token_checksums
 from carecall.llm.toxicity import build_index, score_toxicity
-from carecall.llm.word_bpe import encode_words
+from carecall.llm.word_bpe import WordCodec, encode_words
 
 SCHEMA = "doc_id long, text string, source string, note string"
 
@@ -167,6 +168,21 @@ def test_word_tokens_equal_the_library_s(docs, texts):
         assert (r.ids, r.decoded) == (ids, plain.decode(ids, skip_special_tokens=False))
 
 
+def test_new_words_are_split_together():
+    """Made-up words and white space of all kinds: few calls of the library, and its results."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, codec, calls = Tokenizer.from_file(path), WordCodec(path), []
+    splitter = codec.splitter
+    codec.splitter = SimpleNamespace(pre_tokenize_str=lambda text: calls.append(text) or splitter.pre_tokenize_str(text))
+    texts = [" ".join(f"Wörd{chr(97 + i % 26)}{chr(97 + i // 26)}," for i in range(600)), "a \t b x\u00a0y\u2003 \u0301c\r\n\x1cd \u0130 it's 12", "\u0301 \t"]
+    for text in texts:
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert codec.encode_and_decode(text) == (np.array(ids, "<u4").tobytes(), plain.decode(ids, skip_special_tokens=False))
+    assert len(calls) < 30
+
+
 def test_toxicity_on_held_out_rows(spark):
     rows = [(i, words(i, 30) + (" vile fool" if i % 5 == 0 else "") + " " + words(i + 9000, 30)) for i in range(400)] + [(900, None), (901, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
