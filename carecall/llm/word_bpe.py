@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carecall.llm.batches import BATCH_ROWS
+
 #: Distinct pieces whose result a task remembers.
 KNOWN_PIECES = 1 << 18
 
@@ -152,7 +154,7 @@ def _run(path: str, keep_text: bool):
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = word_codec(path)
         codec.forget()  # what an earlier task in this process has kept
-        for batch in batches:
+        for batch in (whole.slice(at, BATCH_ROWS) for whole in batches for at in range(0, whole.num_rows, BATCH_ROWS)):
             rows = [codec.encode_and_decode(t.as_py() or "") for t in batch.column("text")]
             columns = [batch.column("id"), pa.array([len(i) // 4 for i, _ in rows], pa.int64())]
             if keep_text:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from carecall.llm import huffman, mixing, near_text, phrases, repeats
+from carecall.llm import huffman, mixing, near_text, phrases, repeats, word_bpe
 from carecall.llm.exact_copies import exact_copies
 from carecall.llm.mixing import mix_shares
 from carecall.llm.near_text import near_duplicates
@@ -183,6 +183,14 @@ def test_new_words_are_split_together():
     assert len(calls) < 30
 
 
+def test_word_tokens_leave_in_small_batches():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    batch = pa.RecordBatch.from_pydict({"id": list(range(1000)), "text": [f"text {i}" for i in range(1000)]})
+    found = list(word_bpe._run(path, True)(iter([batch])))
+    assert [i for b in found for i in b["id"].to_pylist()] == list(range(1000))
+    assert max(b.num_rows for b in found) <= 256
+
+
 def test_toxicity_on_held_out_rows(spark):
     rows = [(i, words(i, 30) + (" vile fool" if i % 5 == 0 else "") + " " + words(i + 9000, 30)) for i in range(400)] + [(900, None), (901, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
