@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecall.llm.batches import small_batches
@@ -22,12 +23,32 @@ from carecall.llm.toxicity import build_index, drop_toxic
 from carecall.llm.word_bpe import encode_words
 from carecall.plans.store import stage, stage_result
 
+#: Bits of a row's number that hold its place in its file; the number of the file stands above them.
+FILE_BITS = 33
+
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with a number for each row, so that repeated and null ids stay apart, and the name of that column."""
+    """The documents with a number for each row, so that repeated and null ids stay apart, and the name of that column.
+
+    The rows of Parquet files are numbered by their place there, so their texts need not be stored once more; such
+    documents must be the same rows each time they are read. Other rows, and those of which several come from one place,
+    are stored with their numbers.
+    """
     row = "_row"
-    while row in map(str.lower, docs.columns):
+    while any(name.lower().startswith(row) for name in docs.columns):
         row += "_"
+    file, first = f"{row}file", f"{row}first"
+    try:
+        place = docs.metadataColumn("_metadata")
+        placed = docs.select("*", place["file_path"].alias(file), place["row_index"].alias(row))
+    except AnalysisException:  # not read from such files
+        placed = None
+    if placed is not None:
+        number = F.row_number().over(Window.orderBy(file)).cast("long") - 1
+        files = stage(spark, placed.select(file).distinct().select(file, F.shiftleft(number, FILE_BITS).alias(first)), "pipeline")
+        rows = placed.join(F.broadcast(files), file).withColumn(row, F.col(first) + F.col(row)).drop(file, first)
+        if rows.groupBy(row).agg(F.count("*").alias("n")).where("n > 1").isEmpty():
+            return rows, row
     return stage(spark, docs.withColumn(row, F.monotonically_increasing_id()), "pipeline"), row
 
 

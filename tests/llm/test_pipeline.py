@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 from carecall.plans.store import stage, stage_result
 
@@ -63,6 +66,32 @@ def test_mix_returns_whole_rows_and_repeats_small_sources(spark):
     assert all(times[i] == 2 for i in range(0, 40, 4))  # its weight asks for more than twice its size
 
 
+@pytest.mark.parametrize("step", [pipeline.remove_exact_copies, pipeline.remove_near_copies, pipeline.mix])
+def test_stored_texts_are_not_stored_again(spark, tmp_path, step):
+    """Every row of several files has a number of its own, also where whole rows repeat, and the texts are read where they are."""
+    rows = [(i % 50, f"{LONG} {i % 50}" if i % 2 else f"text {i % 50} stands alone here", "x", None) for i in range(100)]
+    spark.createDataFrame(rows, SCHEMA).repartition(4).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    kept = step(spark, docs, "")
+    assert kept.columns == docs.columns
+    with_texts = [f for f in kept.inputFiles() if "text" in spark.read.parquet(f).columns]
+    assert sorted(with_texts) == sorted(docs.inputFiles())
+    numbered, row = pipeline._numbered(spark, docs)
+    assert numbered.select(row).distinct().count() == len(rows)
+    texts = Counter(r[1] for r in _rows(kept))
+    if step is not pipeline.mix:
+        assert all(texts[f"text {i} stands alone here"] == 1 for i in range(0, 50, 2))
+        assert sum(texts.values()) == (50 if step is pipeline.remove_exact_copies else 26)
+
+
+def test_rows_from_one_place_stay_apart(spark, tmp_path):
+    spark.createDataFrame([(i, f"text {i}", "x", "n") for i in range(10)], SCHEMA).write.parquet(str(tmp_path / "docs"))
+    parts = spark.read.parquet(str(tmp_path / "docs")).withColumn("part", F.explode(F.array(F.lit("a"), F.lit("b"))))
+    numbered, row = pipeline._numbered(spark, parts)
+    assert numbered.select(row).distinct().count() == numbered.count() == 20
+    assert pipeline.remove_exact_copies(spark, parts, "").count() == 10
+
+
 def test_steps_accept_an_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for step in (pipeline.remove_exact_copies, pipeline.remove_near_copies, pipeline.mix):
